@@ -46,7 +46,7 @@ def parse_date(c: Column | str, pattern: str, prefix: int | None = None) -> Colu
     t = _col(c)
     if prefix is not None:
         t = F.substring(t, 1, prefix)
-    return F.try_to_date(t, F.lit(pattern))
+    return F.try_to_date(t, pattern)
 
 
 def split_part(c: Column | str, pattern: str, index: int) -> Column:

@@ -189,8 +189,12 @@ def read_xml(
     row_tag: str,
     schema: T.StructType | str | None = None,
 ) -> DataFrame:
-    """Read one row per ``row_tag`` element with Spark's built-in XML source."""
+    """Read one row per ``row_tag`` element with Spark's built-in XML source.
+
+    Element text is kept exactly, surrounding spaces included.
+    """
     reader = spark.read.format("xml").option("rowTag", row_tag).option("mode", "PERMISSIVE")
+    reader = reader.option("ignoreSurroundingSpaces", False)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(list(paths) if not isinstance(paths, str) else paths)
