@@ -13,14 +13,14 @@ from quarry.operators.relational import top_ranked, union_all
 
 # The two threshold rankings, in SQL text over a view shared across sessions.
 THRESHOLD_RANKING_SPARK_SQL = """
-SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY yr1980, geo, c_custkey) AS INT) AS rank,
+SELECT ranking, CAST(row_number() OVER (PARTITION BY ranking ORDER BY yr1980, geo NULLS FIRST, c_custkey) AS INT) AS rank,
        geo, yr1980
 FROM (
   (SELECT 'below' AS ranking, geo, yr1980, c_custkey FROM global_temp.{view}
-   WHERE yr1980 < {threshold} ORDER BY yr1980, geo, c_custkey LIMIT {k})
+   WHERE yr1980 < {threshold} ORDER BY yr1980, geo NULLS FIRST, c_custkey LIMIT {k})
   UNION ALL
   (SELECT 'at_least' AS ranking, geo, yr1980, c_custkey FROM global_temp.{view}
-   WHERE yr1980 >= {threshold} ORDER BY yr1980, geo, c_custkey LIMIT {k}))
+   WHERE yr1980 >= {threshold} ORDER BY yr1980, geo NULLS FIRST, c_custkey LIMIT {k}))
 """
 
 
