@@ -190,7 +190,8 @@ def epoch_timestamps(meetings: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def meeting_duration_by_type(meetings: DataFrame) -> DataFrame:
     """Per normalised organiser type: meetings, timed ones, mean and longest minutes."""
-    latest = latest_versions(with_table_order(meetings))
+    needed = with_table_order(meetings).select("id", "updatedAt", ORDER_COL, "authorType", "startAt", "endAt")
+    latest = latest_versions(needed)
     minutes = (F.unix_micros("endAt") - F.unix_micros("startAt")) / F.lit(60_000_000.0)
     timed = F.col("startAt").isNotNull() & F.col("endAt").isNotNull() & (F.col("endAt") >= F.col("startAt"))
     return (latest.withColumn("organizer", F.lower(F.trim("authorType")))
