@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.registry import register_functions
 from quarry.functions.text import parse_date
+from quarry.operators.relational import top_ranked
 from quarry.operators.reuse import materialize
 from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
@@ -140,6 +141,27 @@ def attendance_balance_check_sql(spark: SparkSession, attendance: DataFrame, vie
         FROM {view}""")
 
 
+def absenteeism_ranking(master: DataFrame, min_enrolled: float = 10, k: int = 5) -> DataFrame:
+    """Schools with the lowest and highest absenteeism.
+
+    Per school: the mean over its years of each year's maximum enrolled, and the mean over
+    its years of each year's average absent (two chained aggregates, so every year weighs
+    the same); pct = avg_absent / avg_enrolled * 100. Schools averaging ``min_enrolled`` or
+    fewer students are left out. The ``k`` lowest and ``k`` highest, ties by school id.
+    """
+    yearly = master.groupBy("schoolId", "schoolYear").agg(
+        F.max("enrolled").alias("max_enrolled"), F.avg("absent").alias("avg_absent"))
+    per_school = yearly.groupBy("schoolId").agg(
+        F.avg("max_enrolled").alias("avg_enrolled"), F.avg("avg_absent").alias("avg_absent"))
+    scored = per_school.where(F.col("avg_enrolled") > min_enrolled).withColumn(
+        "pct", F.try_divide(F.col("avg_absent"), F.col("avg_enrolled")) * F.lit(100))
+    scored = scored.where(F.col("pct").isNotNull())
+    low = top_ranked(scored, [F.col("pct").asc(), F.col("schoolId").asc()], k, "lowest")
+    high = top_ranked(scored, [F.col("pct").desc(), F.col("schoolId").asc()], k, "highest")
+    cols = ["ranking", F.col("rank").cast("int").alias("rank"), "schoolId", "avg_enrolled", "avg_absent", "pct"]
+    return low.select(*cols).unionByName(high.select(*cols))
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
 def _master(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -158,6 +180,10 @@ def enrollment_trend_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrollment_trend(_master(spark, tables_dir))
 
 
+def absenteeism_ranking_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return absenteeism_ranking(_master(spark, tables_dir))
+
+
 def attendance_balance_check_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return attendance_balance_check(spark, read_table(spark, tables_dir, "attendance"))
 
@@ -192,3 +218,15 @@ SELECT school_id, date, school_year, enrolled,
        CAST(present AS BIGINT) + absent + released = enrolled AS balanced
 FROM attendance
 """
+
+ABSENTEEISM_RANKING_SQL = f"""
+WITH y AS (SELECT schoolId, schoolYear, MAX(enrolled) AS max_enrolled, AVG(absent) AS avg_absent
+           FROM ({ATTENDANCE_MASTER_SQL}) GROUP BY schoolId, schoolYear),
+s AS (SELECT schoolId, AVG(max_enrolled) AS avg_enrolled, AVG(avg_absent) AS avg_absent FROM y GROUP BY schoolId),
+p AS (SELECT *, avg_absent / avg_enrolled * 100 AS pct FROM s WHERE avg_enrolled > 10 AND avg_absent IS NOT NULL)
+SELECT * FROM (SELECT 'lowest' AS ranking, CAST(row_number() OVER (ORDER BY pct, schoolId) AS INTEGER) AS rank,
+                      schoolId, avg_enrolled, avg_absent, pct FROM p) WHERE rank <= 5
+UNION ALL
+SELECT * FROM (SELECT 'highest' AS ranking, CAST(row_number() OVER (ORDER BY pct DESC, schoolId) AS INTEGER) AS rank,
+                      schoolId, avg_enrolled, avg_absent, pct FROM p) WHERE rank <= 5
+"""

@@ -46,6 +46,7 @@ CASES = [
     (A.attendance_by_school_year_query, A.ATTENDANCE_BY_SCHOOL_YEAR_SQL),
     (A.attendance_daily_rate_query, A.ATTENDANCE_DAILY_RATE_SQL),
     (A.attendance_balance_check_query, A.ATTENDANCE_BALANCE_CHECK_SQL),
+    (A.absenteeism_ranking_query, A.ABSENTEEISM_RANKING_SQL),
     (S.shipment_totals_per_supplier_query, S.SHIPMENT_TOTALS_PER_SUPPLIER_SQL),
 ]
 
