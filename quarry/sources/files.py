@@ -9,6 +9,7 @@ mapping) and the 32 code points where the two encodings differ are translated ba
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -172,14 +173,25 @@ def write_json(
     )
 
 
+def _variant_schema_to_ddl(schema: str) -> str:
+    """Spark DDL for a variant schema string: objects become structs, null-only fields
+    strings, and non-integral numbers doubles (as JSON file inference gives)."""
+    ddl = re.sub(r"(^|: |<)OBJECT<", r"\1STRUCT<", schema)
+    ddl = re.sub(r"(^|: |<)VOID\b", r"\1STRING", ddl)
+    return re.sub(r"(^|: |<)DECIMAL\(\d+,\s*\d+\)", r"\1DOUBLE", ddl)
+
+
 def infer_json_schema(spark: SparkSession, df: DataFrame, column: str) -> T.StructType:
     """Infer one schema that covers every row of a JSON text column.
 
-    The inference is a distributed job over all rows (a full pass), not a sample taken
-    on the driver.
+    Each row is parsed to a variant and the per-row schemas are merged by a native
+    aggregate (partial per partition, then final), so the full pass stays in the JVM.
+    Text that is not valid JSON is ignored.
     """
-    text = df.select(F.col(column).alias("value")).where(F.col("value").isNotNull())
-    return spark.read.json(text.rdd.map(lambda row: row[0])).schema
+    merged = df.select(F.schema_of_variant_agg(F.try_parse_json(F.col(column))).alias("s")).first()["s"]
+    if merged is None or not merged.startswith("OBJECT<"):
+        return T.StructType([])
+    return T.StructType.fromDDL(_variant_schema_to_ddl(merged))
 
 
 def read_xml(
