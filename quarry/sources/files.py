@@ -1,5 +1,7 @@
 """File readers and writers: CSV dialects, JSON, XML, text, Parquet, ORC and Avro.
 
+Writers refuse to replace an existing path unless ``mode="overwrite"`` is passed.
+
 Each reader is a thin, option-complete call into Spark's own data sources, so scans stay
 vectorised, splittable where the format allows, and eligible for column pruning and
 filter pushdown. The only extra logic is Windows-1252 decoding, which Spark's CSV reader
@@ -111,7 +113,7 @@ def write_csv(
     header: bool = True,
     encoding: str = "UTF-8",
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write delimited text, keeping null (unquoted empty) apart from '' (quoted).
 
@@ -161,7 +163,7 @@ def write_json(
     path: str,
     *,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
 ) -> None:
     """Write JSON lines; null fields are written as JSON null so the schema survives."""
     (
@@ -212,9 +214,10 @@ def read_xml(
     return reader.load(list(paths) if not isinstance(paths, str) else paths)
 
 
-def write_xml(df: DataFrame, path: str, *, row_tag: str = "row", root_tag: str = "rows") -> None:
+def write_xml(df: DataFrame, path: str, *, row_tag: str = "row", root_tag: str = "rows",
+              mode: str = "errorifexists") -> None:
     """Write one element per row; null columns are left out of their element."""
-    df.write.mode("overwrite").format("xml").option("rowTag", row_tag).option("rootTag", root_tag).save(path)
+    df.write.mode(mode).format("xml").option("rowTag", row_tag).option("rootTag", root_tag).save(path)
 
 
 def read_text(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
@@ -231,7 +234,7 @@ def read_orc(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.orc(list(paths) if not isinstance(paths, str) else paths)
 
 
-def write_orc(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
+def write_orc(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     df.write.mode(mode).orc(path)
 
 
@@ -239,5 +242,5 @@ def read_avro(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     return spark.read.format(AVRO_FORMAT).load(list(paths) if not isinstance(paths, str) else paths)
 
 
-def write_avro(df: DataFrame, path: str, *, mode: str = "overwrite") -> None:
+def write_avro(df: DataFrame, path: str, *, mode: str = "errorifexists") -> None:
     df.write.mode(mode).format(AVRO_FORMAT).save(path)
