@@ -248,3 +248,22 @@ def test_interval_midpoint_modes(spark, tables_dir):
     assert noop.columns == dropped.columns and dropped.count() == 3 * n
     row = full.where(F.col("lcl").isNotNull()).first()
     assert row.avg == (row.lcl + row.ucl) / 2
+
+
+def test_department_population_cleaning(spark, workdir):
+    from quarry.plans.departments import clean_population_to_table
+
+    path = f"{workdir}/dep.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        # made-up department rows for the test
+        fh.write('Code département,Nom,Population municipale,Population totale,\n'
+                 '01,Ain,"643,350","656,955",\n2A,Corse-du-Sud,"157,249","160,814",\n'
+                 '2B,Haute-Corse,"177,689","181,933",x\n75,Paris,bad,"2,187,526",\n')
+    out = clean_population_to_table(spark, path, f"{workdir}/table", "Code département",
+                                    ["Population municipale", "Population totale"], drop=["_c4"])
+    assert out.columns == ["Codedépartement", "Nom", "Populationmunicipale", "Populationtotale"]
+    rows = {(r.Codedépartement, r.Nom): r for r in out.collect()}
+    assert len(rows) == 4 and ("20", "Corse-du-Sud") in rows and ("20", "Haute-Corse") in rows
+    assert rows[("01", "Ain")].Populationmunicipale == 643350
+    assert rows[("75", "Paris")].Populationmunicipale is None
+    assert rows[("75", "Paris")].Populationtotale == 2187526
