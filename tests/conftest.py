@@ -33,6 +33,15 @@ def small_tables_dir() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def both_dirs(request) -> str:
+    """The sf0.01 tables and the small copy with nulls and repeated keys."""
+    path = os.path.join(data_root(), request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

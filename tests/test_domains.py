@@ -57,8 +57,8 @@ def test_is_open_fixtures(spark):
     assert [r.f for r in got] == minute
 
 
-def test_libraries_three_ways_agree_with_model(spark, tables_dir):
-    libs = spark.read.parquet(f"{tables_dir}/libraries.parquet")
+def test_libraries_three_ways_agree_with_model(spark, both_dirs):
+    libs = spark.read.parquet(f"{both_dirs}/libraries.parquet")
     api = L.libraries_open_at(spark, libs)
     cols = L.libraries_open_at_columns(libs)
     sql = L.libraries_open_at_sql(spark, libs)
@@ -88,9 +88,13 @@ def test_cp1252_header_and_values(spark, workdir):
     assert df.collect()[0].Name == "Café € ‘x’"
 
 
-def test_enrollment_trend_is_exact(spark, duck, tables_dir):
-    got = {r.schoolYear: (r.enrolled, r.delta) for r in A.enrollment_trend_query(spark, tables_dir).collect()}
-    rows = duck.execute(f"""SELECT schoolYear, SUM(enrolled), COUNT(enrolled) FROM ({A.ATTENDANCE_MASTER_SQL})
+def test_enrollment_trend_is_exact(spark, both_dirs):
+    import duckdb
+
+    got = {r.schoolYear: (r.enrolled, r.delta) for r in A.enrollment_trend_query(spark, both_dirs).collect()}
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW attendance AS SELECT * FROM read_parquet('{both_dirs}/attendance.parquet')")
+    rows = con.execute(f"""SELECT schoolYear, SUM(enrolled), COUNT(enrolled) FROM ({A.ATTENDANCE_MASTER_SQL})
                             GROUP BY schoolId, schoolYear HAVING COUNT(enrolled) > 0""").fetchall()
     sums = {}
     for year, s, c in rows:
@@ -179,9 +183,9 @@ def test_avro_round_trip(spark, tables_dir, workdir):
     assert back.exceptAll(ships).count() == 0 and ships.exceptAll(back).count() == 0
 
 
-def test_fact_sheets_match_brute_force(spark, tables_dir):
-    exports = spark.read.parquet(f"{tables_dir}/restaurant_exports.parquet")
-    inspections = spark.read.parquet(f"{tables_dir}/inspections.parquet")
+def test_fact_sheets_match_brute_force(spark, both_dirs):
+    exports = spark.read.parquet(f"{both_dirs}/restaurant_exports.parquet")
+    inspections = spark.read.parquet(f"{both_dirs}/inspections.parquet")
     got = {r.OBJECTID: [tuple(c) for c in r.inspections] for r in R.fact_sheets(exports, inspections).collect()}
     by_key = {}
     for r in inspections.collect():

@@ -151,8 +151,8 @@ def test_resolve_roots_matches_brute_force(spark):
     assert got == _walk(parents)
 
 
-def test_resolve_roots_on_campuses(spark, tables_dir):
-    df = spark.read.parquet(f"{tables_dir}/campuses.parquet")
+def test_resolve_roots_on_campuses(spark, both_dirs):
+    df = spark.read.parquet(f"{both_dirs}/campuses.parquet")
     parents = {r.DapipId: r.ParentDapipId for r in df.collect()}
     got = {r.DapipId: (r.root_id, r.depth, r.status)
            for r in resolve_roots(df, "DapipId", "ParentDapipId").collect()}
