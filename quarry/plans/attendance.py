@@ -6,10 +6,12 @@ Layouts: the 2018 files lack ``school_year`` (their year is 2018) and write date
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +23,10 @@ from quarry.operators.reuse import materialize
 from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
 
+# Functions of this module run inside tasks; ship them by value so workers need not
+# have the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _COUNTS = [T.StructField(c, T.IntegerType()) for c in ["enrolled", "present", "absent", "released"]]
 LAYOUT_2018 = T.StructType([T.StructField("school_id", T.StringType()), T.StructField("date", T.StringType())]
                            + _COUNTS)

@@ -10,13 +10,20 @@ from __future__ import annotations
 
 import datetime as dt
 import struct
+import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Functions of this module run inside tasks; ship them by value so workers need not
+# have the package on their import path.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 PHOTO_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("size", T.LongType()),
