@@ -17,7 +17,7 @@ from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
 
 # Reference tables above this many rows are joined with a shuffle instead of a broadcast.
-REFERENCE_ROWS_LIMIT = 2_000_000
+REFERENCE_ROWS_LIMIT = 500_000
 
 
 def read_census_csv(spark: SparkSession, path: str) -> DataFrame:

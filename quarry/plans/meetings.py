@@ -108,29 +108,32 @@ def validate_meetings(meetings: DataFrame) -> DataFrame:
     return checked.where(F.size("missing") > 0).select("id", "authorId", "createdAt", "startAt", "missing")
 
 
-def validate_meetings_job(spark: SparkSession, json_path: str, valid_path: str, quarantine_path: str,
+def validate_meetings_job(spark: SparkSession, json_path: str, output_path: str,
                           fmt: str = "parquet") -> tuple[DataFrame, int]:
-    """Split the feed: passing rows on to ``valid_path``, failing rows to quarantine.
+    """Split the feed in one pass: passing rows to ``<output>/status=passed``, failing
+    rows (missing required fields, or not parseable at all, with their raw text) to the
+    quarantine location ``<output>/status=quarantined``.
 
-    Records that cannot be parsed at all are counted (and quarantined with their raw
-    text). Returns the failing rows with their missing fields, and the unparseable count.
+    The source is scanned once; nothing is cached. Returns the failing parsed rows with
+    their missing fields, and the number of records that could not be parsed.
     """
-    raw = read_meetings_json(spark, json_path, corrupt_column="_corrupt_record").cache()
-    try:
-        checked = raw.withColumn("missing", missing_required())
-        broken = F.col("_corrupt_record").isNotNull()
-        checked.where(~broken & (F.size("missing") == 0)).drop("_corrupt_record", "missing") \
-            .write.format(fmt).mode("overwrite").save(valid_path)
-        checked.where(broken | (F.size("missing") > 0)).write.format(fmt).mode("overwrite").save(quarantine_path)
-        unparseable = raw.where(broken).count()
-    finally:
-        raw.unpersist()
-    quarantined = read_stored_table(spark, quarantine_path, fmt=fmt)
+    raw = read_meetings_json(spark, json_path, corrupt_column="_corrupt_record")
+    checked = raw.withColumn("missing", missing_required())
+    broken = F.col("_corrupt_record").isNotNull()
+    status = F.when(broken | (F.size("missing") > 0), F.lit("quarantined")).otherwise(F.lit("passed"))
+    checked.withColumn("status", status).write.format(fmt).mode("overwrite").partitionBy("status").save(output_path)
+    quarantined = read_stored_table(spark, f"{output_path}/status=quarantined", fmt=fmt)
+    unparseable = quarantined.where(F.col("_corrupt_record").isNotNull()).count()
     failing = quarantined.where(F.col("_corrupt_record").isNull()).select(
         "id", "authorId", "createdAt", "startAt", "missing")
     return failing, unparseable
 
 
+def passed_meetings(spark: SparkSession, output_path: str, fmt: str = "parquet") -> DataFrame:
+    """The rows that passed validation, in the feed's declared layout."""
+    return read_stored_table(spark, f"{output_path}/status=passed", fmt=fmt).drop("_corrupt_record", "missing")
+
+
 # ---------------------------------------------------------------- latest versions
 
 def latest_versions(meetings: DataFrame, order_col: str = ORDER_COL) -> DataFrame:

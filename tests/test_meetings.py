@@ -68,10 +68,11 @@ def test_validate_job_quarantines_and_counts_broken_lines(spark, workdir):
         fh.write('{"id": "a", "authorId": "u", "createdAt": "2019-01-01 10:00:00", "startAt": "2019-01-02 10:00:00"}\n')
         fh.write('{"id": "b", "createdAt": "2019-01-01 10:00:00"}\n')
         fh.write('{"id": "c", "authorId": "u", "createdAt": "2019-01-0\n')
-    failing, broken = M.validate_meetings_job(spark, path, f"{workdir}/ok", f"{workdir}/bad")
+    failing, broken = M.validate_meetings_job(spark, path, f"{workdir}/out")
     assert broken == 1
     assert [(r.id, r.missing) for r in failing.collect()] == [("b", ["authorId", "startAt"])]
-    assert spark.read.parquet(f"{workdir}/ok").count() == 1
+    passed = M.passed_meetings(spark, f"{workdir}/out")
+    assert [r.id for r in passed.collect()] == ["a"] and passed.columns == M.MEETINGS_SCHEMA.names
 
 
 def test_bernoulli_sample_size_and_repeatability(spark, tables_dir):
