@@ -73,3 +73,12 @@ def odd_duck(odd_dir):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_odd_tables(spark, odd_dir, odd_duck, query, sql):
     assert_same_rows(query(spark, odd_dir), odd_duck, sql)
+
+
+@pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
+def test_odd_tables_without_ansi(spark, odd_dir, odd_duck, query, sql):
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        assert_same_rows(query(spark, odd_dir), odd_duck, sql)
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
