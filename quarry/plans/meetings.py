@@ -109,19 +109,20 @@ def validate_meetings(meetings: DataFrame) -> DataFrame:
 
 
 def validate_meetings_job(spark: SparkSession, json_path: str, output_path: str,
-                          fmt: str = "parquet") -> tuple[DataFrame, int]:
+                          fmt: str = "parquet", mode: str = "errorifexists") -> tuple[DataFrame, int]:
     """Split the feed in one pass: passing rows to ``<output>/status=passed``, failing
     rows (missing required fields, or not parseable at all, with their raw text) to the
     quarantine location ``<output>/status=quarantined``.
 
-    The source is scanned once; nothing is cached. Returns the failing parsed rows with
-    their missing fields, and the number of records that could not be parsed.
+    The source is scanned once; nothing is cached. An existing output is replaced only
+    with ``mode="overwrite"``. Returns the failing parsed rows with their missing fields,
+    and the number of records that could not be parsed.
     """
     raw = read_meetings_json(spark, json_path, corrupt_column="_corrupt_record")
     checked = raw.withColumn("missing", missing_required())
     broken = F.col("_corrupt_record").isNotNull()
     status = F.when(broken | (F.size("missing") > 0), F.lit("quarantined")).otherwise(F.lit("passed"))
-    checked.withColumn("status", status).write.format(fmt).mode("overwrite").partitionBy("status").save(output_path)
+    checked.withColumn("status", status).write.format(fmt).mode(mode).partitionBy("status").save(output_path)
     quarantined = read_stored_table(spark, f"{output_path}/status=quarantined", fmt=fmt)
     unparseable = quarantined.where(F.col("_corrupt_record").isNotNull()).count()
     failing = quarantined.where(F.col("_corrupt_record").isNull()).select(
