@@ -188,3 +188,23 @@ def test_top_ranked_orders_and_limits(spark):
     got = top_ranked(df, [F.col("g").desc(), F.col("v").asc()], 4, label="x").collect()
     assert [(r["rank"], r.g, r.v, r.ranking) for r in got] == [(1, 2, 2, "x"), (2, 2, 5, "x"), (3, 2, 8, "x"),
                                                                (4, 2, 11, "x")]
+
+
+def test_csv_dialect_quote_multiline_and_declared_schema(spark, workdir):
+    from quarry.sources.files import read_csv
+
+    path = f"{workdir}/books.csv"
+    with open(path, "w", encoding="utf-8") as fh:
+        # made-up book rows for the test: '*' quotes a title holding the separator and a line break
+        fh.write("id;authorId;title;releaseDate;link\n"
+                 "1;10;*Fish; and\nchips*;01/15/2019;http://a\n"
+                 "2;;Plain;13/45/2019;http://b\n"
+                 "x;3;Bad id;02/01/2020;http://c\n")
+    schema = "id int, authorId int, bookTitle string, releaseDate date"   # narrower than the file
+    df = read_csv(spark, path, header=True, schema=schema, sep=";", quote="*", multiline=True,
+                  date_format="MM/dd/yyyy")
+    rows = df.collect()
+    assert df.columns == ["id", "authorId", "bookTitle", "releaseDate"]
+    assert rows[0].bookTitle == "Fish; and\nchips" and str(rows[0].releaseDate) == "2019-01-15"
+    assert rows[1].authorId is None and rows[1].releaseDate is None
+    assert rows[2].id is None and rows[2].authorId == 3
