@@ -1,6 +1,6 @@
 """Run a job over a folder of source tables and store (or show) its result.
 
-    spark-submit -m quarry order_statistics --tables /data/tables --out /data/reports/order_statistics
+    spark-submit --py-files quarry.zip quarry/__main__.py order_statistics --tables /data/tables --out /data/out
     python -m quarry --list
 
 Every job listed reads ``<tables>/<name>.parquet`` source tables. The result is written in
