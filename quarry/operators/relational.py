@@ -40,3 +40,24 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
+
+
+def split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
+                        hot_threshold: int) -> DataFrame:
+    """Inner join of ``left`` with ``right`` (unique in ``right_key``), splitting hot keys.
+
+    Keys that ``hot_threshold`` or more left rows share are joined by broadcasting their
+    (at most ``left rows / hot_threshold``) right rows, so no single task receives a hot
+    key's rows; every other key takes the usual shuffle join. Finding the hot keys is one
+    partial-then-final count per key, which combines map-side before its shuffle.
+    """
+    counts = left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+    hot = counts.where(F.col("__n") >= hot_threshold).select("__hot")
+    bound = left.count() // max(hot_threshold, 1) + 1
+    hot = F.broadcast(hot) if hot.limit(bound + 1).count() <= bound else hot
+    left_hot = left.join(hot, F.col(left_key) == F.col("__hot"), "left_semi")
+    left_cold = left.join(hot, F.col(left_key) == F.col("__hot"), "left_anti")
+    right_hot = right.join(hot, F.col(right_key) == F.col("__hot"), "left_semi")
+    hot_part = left_hot.join(F.broadcast(right_hot), F.col(left_key) == F.col(right_key))
+    cold_part = left_cold.join(right, F.col(left_key) == F.col(right_key))
+    return hot_part.unionByName(cold_part)

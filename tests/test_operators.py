@@ -149,6 +149,9 @@ def test_resolve_roots_matches_brute_force(spark):
     df = spark.createDataFrame(list(parents.items()), "id long, parent long")
     got = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent").collect()}
     assert got == _walk(parents)
+    # a tiny threshold sends shared targets through the broadcast path
+    hot = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent", hot_threshold=2).collect()}
+    assert hot == got
 
 
 def test_resolve_roots_on_campuses(spark, both_dirs):
@@ -183,6 +186,16 @@ def test_sized_broadcast_checks_the_bound(spark):
     assert "BroadcastHashJoin" in buf.getvalue()
 
 
+def test_split_hot_keys_join_equals_plain_join(spark):
+    from quarry.operators.relational import split_hot_keys_join
+
+    left = spark.createDataFrame([(i, i % 3 if i < 90 else i) for i in range(100)], "id int, k int")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(0, 100, 1)], "rk int, v string")
+    got = split_hot_keys_join(left, right, "k", "rk", hot_threshold=10)
+    plain = left.join(right, left.k == right.rk)
+    assert sorted(got.collect()) == sorted(plain.collect())
+
+
 def test_top_ranked_orders_and_limits(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(20)], "g int, v int")
     got = top_ranked(df, [F.col("g").desc(), F.col("v").asc()], 4, label="x").collect()
