@@ -271,3 +271,10 @@ def test_department_population_cleaning(spark, workdir):
     assert rows[("01", "Ain")].Populationmunicipale == 643350
     assert rows[("75", "Paris")].Populationmunicipale is None
     assert rows[("75", "Paris")].Populationtotale == 2187526
+
+
+def test_county_growth_row_order(spark, duck, tables_dir):
+    from quarry.plans import census as C
+    from tests.compare import assert_same_rows
+
+    assert_same_rows(C.county_growth_query(spark, tables_dir), duck, C.COUNTY_GROWTH_SQL, ordered=True)
