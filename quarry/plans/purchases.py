@@ -70,9 +70,11 @@ def order_statistics_sql(spark: SparkSession, purchases: DataFrame, view: str =
     return spark.sql(ORDER_STATISTICS_SPARK_SQL.format(view=view))
 
 
-def order_statistics_job(spark: SparkSession, csv_path: str) -> DataFrame:
-    """Read order lines from header CSV with inferred types and report per customer."""
-    return order_statistics(read_purchases_csv(spark, csv_path))
+def order_statistics_job(spark: SparkSession, csv_path: str, via_sql: bool = False) -> DataFrame:
+    """Read order lines from header CSV with inferred types and report per customer,
+    through the DataFrame API or (``via_sql``) SQL text over a named view."""
+    lines = read_purchases_csv(spark, csv_path)
+    return order_statistics_sql(spark, lines) if via_sql else order_statistics(lines)
 
 
 def loyalty_points(purchases: DataFrame) -> DataFrame:
