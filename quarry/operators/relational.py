@@ -34,6 +34,15 @@ def top_ranked(df: DataFrame, order: Sequence[Column], k: int, label: str | None
     return ranked
 
 
+def distinct_count(*cols: str) -> Column:
+    """Aggregate: exact number of distinct values of ``cols``, null counting as a value.
+
+    ``count(DISTINCT a)`` skips nulls; wrapping the keys in a struct (never null itself)
+    keeps the null key as one more distinct value.
+    """
+    return F.count_distinct(F.struct(*cols))
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """Append frames by column name."""
     out = frames[0]

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.registry import register_functions
 from quarry.functions.text import parse_date
-from quarry.operators.relational import top_ranked
+from quarry.operators.relational import distinct_count, top_ranked
 from quarry.operators.reuse import materialize
 from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
@@ -82,7 +82,7 @@ def attendance_master_job(spark: SparkSession, files: Mapping[str, str | Sequenc
     """Build the master table, keep it for the reports that follow, and report its row
     count and number of distinct schools. Unpersist the result when done."""
     master = materialize(read_layouts(spark, files), mode)
-    stats = master.agg(F.count(F.lit(1)).alias("n"), F.count_distinct("schoolId").alias("schools")).collect()[0]
+    stats = master.agg(F.count(F.lit(1)).alias("n"), distinct_count("schoolId").alias("schools")).collect()[0]
     return master, stats["n"], stats["schools"]
 
 

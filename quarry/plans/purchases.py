@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.numbers import exact_avg, exact_sum
 from quarry.functions.registry import capped_points_sum, floor_points_sum
-from quarry.operators.relational import top_ranked
+from quarry.operators.relational import distinct_count, top_ranked
 from quarry.operators.reuse import repartition_profile
 from quarry.sources.files import read_csv, read_orc, write_orc
 from quarry.sources.tables import read_table
@@ -104,7 +104,7 @@ def purchases_state_totals(purchases: DataFrame) -> DataFrame:
         purchases.withColumn("state_code", F.upper(F.trim("state")))
         .groupBy("state_code")
         .agg(
-            F.count_distinct(F.struct("firstName", "lastName")).alias("customers"),
+            distinct_count("firstName", "lastName").alias("customers"),
             F.count(F.lit(1)).alias("lines"),
             F.sum("quantity").cast("long").alias("quantity"),
             exact_sum(F.col("revenue")).alias("revenue"),

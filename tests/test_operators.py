@@ -221,3 +221,12 @@ def test_csv_dialect_quote_multiline_and_declared_schema(spark, workdir):
     assert rows[0].bookTitle == "Fish; and\nchips" and str(rows[0].releaseDate) == "2019-01-15"
     assert rows[1].authorId is None and rows[1].releaseDate is None
     assert rows[2].id is None and rows[2].authorId == 3
+
+
+def test_distinct_count_keeps_null_key(spark):
+    from quarry.operators.relational import distinct_count
+
+    df = spark.createDataFrame([("a", 1), ("a", 1), (None, 2), (None, 3), ("b", None)], "k string, v int")
+    got = df.agg(distinct_count("k").alias("n"), F.count_distinct("k").alias("skip"),
+                 distinct_count("k", "v").alias("pairs")).collect()[0]
+    assert (got.n, got.skip, got.pairs) == (3, 2, 4)
