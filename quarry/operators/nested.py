@@ -26,7 +26,9 @@ def nested_join(parents: DataFrame, children: DataFrame, parent_key: str, child_
     """
     if how not in ("inner", "left"):
         raise ValueError("how must be 'inner' or 'left'")
-    grouped = children.groupBy(quoted(child_key).alias("__key")).agg(
+    # Children without a key never match; dropping them first also keeps a large null group
+    # out of the aggregation.
+    grouped = children.where(quoted(child_key).isNotNull()).groupBy(quoted(child_key).alias("__key")).agg(
         F.sort_array(F.collect_list(F.struct(*[quoted(c) for c in children.columns]))).alias(nested_col)
     )
     joined = parents.join(grouped, quoted(parent_key) == F.col("__key"), how)

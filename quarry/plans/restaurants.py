@@ -148,7 +148,8 @@ def inspection_summary(exports: DataFrame, inspections: DataFrame) -> DataFrame:
     """
     places = exports.groupBy("HSISID").agg(
         F.max_by("NAME", parse_int(F.col("OBJECTID"), "long")).alias("name"))
-    per_business = inspections.groupBy(F.col("business_id").alias("HSISID")).agg(
+    per_business = inspections.where(F.col("business_id").isNotNull()).groupBy(
+        F.col("business_id").alias("HSISID")).agg(
         F.count(F.lit(1)).alias("inspections"),
         F.avg(parse_decimal(F.col("score"))).alias("avg_score"),
         F.max(parse_date(F.col("date"), "yyyyMMdd")).alias("last_inspection"))
