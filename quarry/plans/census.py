@@ -167,3 +167,21 @@ SELECT zip, list_sort(list(DISTINCT county)) AS counties, CAST(COUNT(DISTINCT co
        SUM(tot_ratio) AS tot_ratio_sum
 FROM zip_counties GROUP BY zip HAVING COUNT(DISTINCT county) >= 2
 """
+
+CAMPUS_ROOT_INSTITUTION_SQL = """
+WITH RECURSIVE walk AS (
+  SELECT DapipId AS start, ParentDapipId AS parent, 0 AS steps, [DapipId] AS seen,
+         CASE WHEN ParentDapipId IS NULL OR ParentDapipId = DapipId THEN 'root' END AS status,
+         CASE WHEN ParentDapipId IS NULL OR ParentDapipId = DapipId THEN DapipId END AS root_id
+  FROM campuses
+  UNION ALL
+  SELECT w.start, c.ParentDapipId, w.steps + 1, list_append(w.seen, w.parent),
+         CASE WHEN c.DapipId IS NULL THEN 'dangling'
+              WHEN c.ParentDapipId IS NULL OR c.ParentDapipId = c.DapipId THEN 'resolved'
+              WHEN list_contains(w.seen, w.parent) THEN 'cycle' END,
+         CASE WHEN c.DapipId IS NOT NULL AND (c.ParentDapipId IS NULL OR c.ParentDapipId = c.DapipId)
+              THEN c.DapipId END
+  FROM walk w LEFT JOIN campuses c ON c.DapipId = w.parent
+  WHERE w.status IS NULL)
+SELECT start AS DapipId, root_id, CAST(steps AS INTEGER) AS depth, status FROM walk WHERE status IS NOT NULL
+"""

@@ -80,3 +80,34 @@ def library_open_counts_query(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def probe_datetimes(probes: Sequence[str] = PROBES) -> list[dt.datetime]:
     return [dt.datetime.strptime(p, "%Y-%m-%d %H:%M:%S") for p in probes]
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+LIBRARIES_OPEN_AT_SQL = r"""
+WITH probes AS (
+  SELECT * FROM (VALUES (TIMESTAMP '2019-03-11 14:30:00'), (TIMESTAMP '2019-04-27 16:00:00'),
+                        (TIMESTAMP '2020-01-26 05:00:00')) t(probe)),
+x AS (
+  SELECT l.library_id, l.Name, p.probe,
+         CASE isodow(p.probe) WHEN 1 THEN Opening_Hours_Monday WHEN 2 THEN Opening_Hours_Tuesday
+              WHEN 3 THEN Opening_Hours_Wednesday WHEN 4 THEN Opening_Hours_Thursday
+              WHEN 5 THEN Opening_Hours_Friday WHEN 6 THEN Opening_Hours_Saturday ELSE 'Closed' END AS h,
+         hour(p.probe) * 3600 + minute(p.probe) * 60 + second(p.probe) AS t
+  FROM libraries l CROSS JOIN probes p)
+SELECT CAST(library_id AS BIGINT) AS library_id, Name, probe,
+       CASE WHEN lower(trim(h)) = 'closed' THEN false
+            WHEN regexp_full_match(h, '[0-9]{2}:[0-9]{2}-[0-9]{2}:[0-9]{2}( and [0-9]{2}:[0-9]{2}-[0-9]{2}:[0-9]{2})*')
+            THEN len(list_filter(string_split(h, ' and '),
+                   lambda r: CAST(substr(r, 1, 2) AS INTEGER) * 3600 + CAST(substr(r, 4, 2) AS INTEGER) * 60 <= t
+                             AND t <= CAST(substr(r, 7, 2) AS INTEGER) * 3600 + CAST(substr(r, 10, 2) AS INTEGER) * 60)) > 0
+       END AS opened
+FROM x
+"""
+
+LIBRARY_OPEN_COUNTS_SQL = f"""
+SELECT probe, CAST(COUNT(*) FILTER (WHERE opened) AS BIGINT) AS open_count,
+       CAST(COUNT(*) FILTER (WHERE NOT opened) AS BIGINT) AS closed_count,
+       CAST(COUNT(*) FILTER (WHERE opened IS NULL) AS BIGINT) AS unknown_count
+FROM ({LIBRARIES_OPEN_AT_SQL}) GROUP BY probe
+"""

@@ -293,3 +293,15 @@ FROM restaurant_feed,
 """
 
 XML_RESTAURANT_INGEST_SQL = "SELECT * FROM restaurant_exports"
+
+RESTAURANT_FACT_SHEETS_SQL = """
+SELECT e.*, i.inspections
+FROM restaurant_exports e
+JOIN (SELECT business_id,
+             list({'business_id': business_id, 'score': score, 'date': date, 'type': type,
+                   'description': description}
+                  ORDER BY business_id NULLS FIRST, score NULLS FIRST, date NULLS FIRST, type NULLS FIRST,
+                           description NULLS FIRST) AS inspections
+      FROM inspections WHERE business_id IS NOT NULL GROUP BY business_id) i
+  ON e.HSISID = i.business_id
+"""

@@ -25,6 +25,9 @@ AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 # optional so that second-precision feeds read with the same pattern.
 TIMESTAMP_PATTERN = "yyyy-MM-dd HH:mm:ss[.SSSSSS]"
 
+# A null marker that never occurs in text, so only unquoted empty fields read as null.
+_NO_NULL_TEXT = "\u0000"
+
 _WINDOWS_1252 = {"cp1252", "windows-1252", "windows1252", "cp-1252"}
 
 
@@ -75,6 +78,7 @@ def read_csv(
     encoding: str = "UTF-8",
     null_value: str | None = None,
     sampling_ratio: float | None = None,
+    keep_empty_strings: bool = True,
 ) -> DataFrame:
     """Read delimited text.
 
@@ -82,6 +86,10 @@ def read_csv(
     mode). A declared schema binds by position, and values that do not parse become null
     (PERMISSIVE mode). ``encoding="cp1252"`` is honoured for both values and header names.
     ``paths`` may hold several globs, read as one table.
+
+    With ``keep_empty_strings`` (the default) an unquoted empty field is null and a quoted
+    empty field (``""``) is empty text, which is how Spark's CSV writer tells them apart;
+    Spark's reader would otherwise turn both into null.
     """
     cp1252 = encoding.lower() in _WINDOWS_1252
     reader = spark.read.option("header", header).option("sep", sep).option("quote", quote)
@@ -95,6 +103,8 @@ def read_csv(
         reader = reader.option("timestampFormat", timestamp_format)
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    elif keep_empty_strings:
+        reader = reader.option("nullValue", _NO_NULL_TEXT)
     if schema is not None:
         reader = reader.schema(schema)
     elif infer_schema:

@@ -7,6 +7,7 @@ import pytest
 
 from quarry.plans import attendance as A
 from quarry.plans import census as C
+from quarry.plans import libraries as L
 from quarry.plans import meetings as M
 from quarry.plans import purchases as P
 from quarry.plans import restaurants as R
@@ -48,6 +49,10 @@ CASES = [
     (A.attendance_balance_check_query, A.ATTENDANCE_BALANCE_CHECK_SQL),
     (A.absenteeism_ranking_query, A.ABSENTEEISM_RANKING_SQL),
     (S.shipment_totals_per_supplier_query, S.SHIPMENT_TOTALS_PER_SUPPLIER_SQL),
+    (L.libraries_open_at_query, L.LIBRARIES_OPEN_AT_SQL),
+    (L.library_open_counts_query, L.LIBRARY_OPEN_COUNTS_SQL),
+    (R.restaurant_fact_sheets_query, R.RESTAURANT_FACT_SHEETS_SQL),
+    (C.campus_root_institution_query, C.CAMPUS_ROOT_INSTITUTION_SQL),
 ]
 
 

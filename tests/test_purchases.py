@@ -112,3 +112,13 @@ def test_customer_names_to_table_replaces_content(spark, workdir):
     assert out.count() == 6
     names = {r.order_id: r.name for r in out.collect()}
     assert names[1] == "Lee, Ann" and names[4] is None
+
+
+def test_csv_keeps_empty_text_apart_from_null(spark, workdir):
+    from quarry.sources.files import read_csv
+
+    df = spark.createDataFrame([("a", "", 1), ("b", None, None), ("c", " x ", 3)], "k string, v string, n int")
+    write_csv(df, f"{workdir}/t")
+    for kwargs in ({}, {"infer_schema": True}, {"schema": "k string, v string, n int"}):
+        got = {r.k: (r.v, r.n) for r in read_csv(spark, f"{workdir}/t", **kwargs).collect()}
+        assert got["a"][0] == "" and got["b"] == (None, None) and got["c"][0] == " x "
