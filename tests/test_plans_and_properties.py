@@ -89,3 +89,28 @@ def test_is_open_matches_model(spark, cases):
     df = spark.createDataFrame(rows, "h string, at timestamp")
     got = [r.o for r in df.select(is_open([F.col("h")] * 7, F.col("at")).alias("o")).collect()]
     assert got == [_is_open_model(text, at) for text, at in rows]
+
+
+graphs = st.integers(1, 25).flatmap(lambda n: st.lists(
+    st.one_of(st.none(), st.integers(1, n + 3)), min_size=n, max_size=n))
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(graphs)
+def test_resolve_roots_matches_walk_on_random_graphs(spark, parent_list):
+    from quarry.operators.graph import resolve_roots
+    from tests.test_operators import _walk
+
+    parents = {i + 1: p for i, p in enumerate(parent_list)}
+    df = spark.createDataFrame(list(parents.items()), "id long, parent long")
+    got = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent", hot_threshold=3).collect()}
+    assert got == _walk(parents)
+
+
+def test_command_line_lists_jobs(capsys):
+    from quarry.__main__ import available_jobs, main
+
+    main(["--list"])
+    listed = capsys.readouterr().out.split()
+    assert "order_statistics" in listed and "campus_root_institution" in listed
+    assert listed == list(available_jobs())
