@@ -143,17 +143,26 @@ def latest_versions(meetings: DataFrame, order_col: str = ORDER_COL) -> DataFram
     return latest_per_key(meetings, ["id"], [F.col("updatedAt"), F.col(order_col)])
 
 
-def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, fmt: str = "parquet") -> None:
+BUCKET_COL = "_id_bucket"
+
+
+def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, fmt: str = "parquet",
+                    buckets: int = 64) -> None:
     """Merge a batch of feed rows (tagged with their table order) into the stored table.
 
     New ids are inserted and older versions replaced; a row is never replaced by an older
     one whatever the arrival order, and re-running a batch leaves the table unchanged.
+    The table is partitioned into ``buckets`` hash buckets of ``id``, and a merge rewrites
+    only the buckets its batch touches, so small increments rewrite a small share of it.
+    Keep ``buckets`` fixed for a table.
     """
-    merge_into(spark, batch, table_path, ["id"], [F.col("updatedAt"), F.col(ORDER_COL)], fmt=fmt)
+    tagged = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    merge_into(spark, tagged, table_path, ["id"], [F.col("updatedAt"), F.col(ORDER_COL)], fmt=fmt,
+               partition_by=[BUCKET_COL])
 
 
 def read_upserted(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
-    return read_stored_table(spark, table_path, fmt=fmt).drop(ORDER_COL)
+    return read_stored_table(spark, table_path, fmt=fmt).drop(ORDER_COL, BUCKET_COL)
 
 
 # ---------------------------------------------------------------- reports

@@ -104,3 +104,16 @@ def test_epoch_text_ignores_session_zone(spark):
         assert got.created_epoch == 1552314600 and got.created_text == "2019-03-11 14:30:00"
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_small_upsert_rewrites_only_touched_buckets(spark, tables_dir, workdir):
+    import os
+
+    src = with_table_order(spark.read.parquet(f"{tables_dir}/meetings.parquet"))
+    path = f"{workdir}/bucketed"
+    M.upsert_meetings(spark, src, path, buckets=16)
+    before = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith(M.BUCKET_COL)}
+    one_id = src.select("id").first().id
+    M.upsert_meetings(spark, src.where(F.col("id") == one_id), path, buckets=16)
+    after = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith(M.BUCKET_COL)}
+    assert len(before) == 16 and sum(before[d] != after[d] for d in before) == 1
