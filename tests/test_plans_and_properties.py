@@ -114,3 +114,20 @@ def test_command_line_lists_jobs(capsys):
     listed = capsys.readouterr().out.split()
     assert "order_statistics" in listed and "campus_root_institution" in listed
     assert listed == list(available_jobs())
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, tables_dir):
+    from quarry.plans import attendance as A
+
+    queries = [M.meetings_daily_counts_query, M.epoch_timestamps_query, M.meeting_duration_by_type_query,
+               M.top_meeting_authors_query, A.attendance_daily_rate_query, L.libraries_open_at_query]
+    base = [normalized(q(spark, tables_dir).collect()) for q in queries]
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+    try:
+        for q, want in zip(queries[:-1], base[:-1]):
+            assert normalized(q(spark, tables_dir).collect()) == want, q.__name__
+        # probe times are wall-clock times: the answers per library and probe stay the same
+        opened = [(r[0], r[1], r[3]) for r in L.libraries_open_at_query(spark, tables_dir).collect()]
+        assert sorted(opened, key=repr) == sorted([(r[0], r[1], r[3]) for r in base[-1]], key=repr)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
