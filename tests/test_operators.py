@@ -174,7 +174,7 @@ def test_materialize_modes_agree(spark, tables_dir):
         materialize(base, "later")
 
 
-def test_sized_broadcast_checks_the_bound(spark):
+def test_sized_broadcast_verifies_the_bound(spark):
     small = spark.range(10)
     big = spark.range(1000)
     plan_small = spark.range(100000).join(sized_broadcast(small, 100), "id")
