@@ -1,9 +1,11 @@
 """One metadata row per photo file under a folder tree.
 
-Files are listed and read by Spark's ``binaryFile`` source (recursive lookup, extension
-filter), so the scan is split across tasks; a small reader of the JPEG/EXIF layout runs on
-each Arrow batch inside ``mapInPandas``. A damaged or tagless file yields nulls for the
-tags it lacks instead of failing the job.
+Files are listed by Spark's ``binaryFile`` source (recursive lookup, extension filter), so
+the listing and the work are split across tasks; a small reader of the JPEG/EXIF layout runs
+on each Arrow batch inside ``mapInPandas``. The tags and the frame size sit at the start of
+a file, so by default each task reads only the first ``header_bytes`` of its files (the scan
+itself never loads file contents); ``header_bytes=None`` reads whole files through the scan.
+A damaged or tagless file yields nulls for the tags it lacks instead of failing the job.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ import sys
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+import pyarrow.fs as pafs
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -120,30 +123,66 @@ def _safe_tags(data: bytes) -> dict[str, object]:
         return {}
 
 
+def _read_head(path: str, n: int) -> bytes:
+    """The first ``n`` bytes of a file on any filesystem pyarrow can open (local, HDFS, S3)."""
+    try:
+        fs, inner = pafs.FileSystem.from_uri(path)
+        with fs.open_input_stream(inner) as fh:
+            return fh.read(n)
+    except (OSError, ValueError):
+        return b""
+
+
+def _to_frame(rows: list[dict]) -> pd.DataFrame:
+    out = pd.DataFrame(rows, columns=[f.name for f in PHOTO_SCHEMA.fields])
+    for c in ("width", "height"):
+        out[c] = out[c].astype("Int32")
+    out["taken_at"] = pd.to_datetime(out["taken_at"])
+    return out
+
+
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Tags from the full contents the scan loaded."""
     cols = [f.name for f in PHOTO_SCHEMA.fields]
     for pdf in batches:
         rows = []
         for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
             tags = _safe_tags(bytes(content) if content is not None else b"")
             rows.append({"path": path, "size": int(length), **{k: tags.get(k) for k in cols[2:]}})
-        out = pd.DataFrame(rows, columns=cols)
-        for c in ("width", "height"):
-            out[c] = out[c].astype("Int32")
-        out["taken_at"] = pd.to_datetime(out["taken_at"])
-        yield out
+        yield _to_frame(rows)
+
+
+def _extract_heads(header_bytes: int):
+    """Tags from the first ``header_bytes`` of each listed file, read inside the task."""
+    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        cols = [f.name for f in PHOTO_SCHEMA.fields]
+        for pdf in batches:
+            rows = []
+            for path, length in zip(pdf["path"], pdf["length"]):
+                tags = _safe_tags(_read_head(path, header_bytes))
+                rows.append({"path": path, "size": int(length), **{k: tags.get(k) for k in cols[2:]}})
+            yield _to_frame(rows)
+    return extract
 
 
 def read_photo_metadata(spark: SparkSession, folder: str, *, extensions: Sequence[str] = ("jpg", "jpeg"),
-                        recursive: bool = True, limit: int | None = None) -> DataFrame:
+                        recursive: bool = True, limit: int | None = None,
+                        header_bytes: int | None = 262_144) -> DataFrame:
     """One row per photo: path, size, capture time, make, model, width, height, GPS.
 
     ``limit`` keeps the first photos in path order, so the selection is repeatable.
+    ``header_bytes`` bounds how much of each file is read (EXIF segments are at most 64 KiB
+    and come first); ``None`` reads whole files.
     """
     exts = sorted({e.lower() for e in extensions} | {e.upper() for e in extensions})
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
              .option("pathGlobFilter", "*.{" + ",".join(exts) + "}").load(folder))
+    if header_bytes is None:
+        listed = files.select("path", "length", "content")
+        extract = _extract
+    else:
+        listed = files.select("path", "length")
+        extract = _extract_heads(header_bytes)
     if limit is not None:
-        files = files.orderBy("path").limit(limit)
-    return files.select("path", "length", "content").mapInPandas(_extract, PHOTO_SCHEMA) \
-        .withColumn("size", F.col("size").cast("long"))
+        listed = listed.orderBy("path").limit(limit)
+    return listed.mapInPandas(extract, PHOTO_SCHEMA).withColumn("size", F.col("size").cast("long"))

@@ -31,3 +31,7 @@ def test_read_tags_and_damaged_files(spark, workdir):
     assert rows["two.JPG"].make is None
     limited = read_photo_metadata(spark, f"{workdir}/a", limit=1).collect()
     assert len(limited) == 1
+    whole = {os.path.basename(r.path): r for r in read_photo_metadata(spark, f"{workdir}/a", header_bytes=None).collect()}
+    assert whole == rows
+    tiny = {os.path.basename(r.path): r for r in read_photo_metadata(spark, f"{workdir}/a", header_bytes=10).collect()}
+    assert tiny["one.jpg"].make is None and tiny["one.jpg"].size == len(data)
