@@ -37,8 +37,16 @@ def threshold_ranking(spark: SparkSession, population: DataFrame, view: str = "p
 
 
 def population_change(population: DataFrame, k: int = 25) -> DataFrame:
-    """The ``k`` largest declines (evolution <= 0) and ``k`` largest gains (> 999999)."""
-    evo = F.round((F.col("yr2010") - F.col("yr1980")) * F.lit(1_000_000)).cast("long")
+    """The ``k`` largest declines (evolution <= 0) and ``k`` largest gains (> 999999).
+
+    evolution = (yr2010 - yr1980) * 1000000 rounded half up (away from zero), computed on
+    exact decimals so that a value that is exactly on a half is not pushed either way by
+    floating-point error.
+    """
+    def exact(c: str):
+        return F.col(c).cast("decimal(20,10)")
+
+    evo = F.round((exact("yr2010") - exact("yr1980")) * F.lit(1_000_000).cast("decimal(7,0)"), 0).cast("long")
     scored = population.where(F.col("geo").isNotNull()).withColumn("evolution", evo)
     decline = top_ranked(scored.where(F.col("evolution") <= 0),
                          [F.col("evolution").asc(), F.col("geo").asc(), F.col("c_custkey").asc()], k, "decline")

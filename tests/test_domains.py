@@ -278,3 +278,11 @@ def test_county_growth_row_order(spark, duck, tables_dir):
     from tests.compare import assert_same_rows
 
     assert_same_rows(C.county_growth_query(spark, tables_dir), duck, C.COUNTY_GROWTH_SQL, ordered=True)
+
+
+def test_population_change_rounds_exact_halves_away_from_zero(spark):
+    # made-up places whose evolution is exactly on a half: -20417105.5 and 2.5
+    pop = spark.createDataFrame([("a", 1, 23.9884126, 3.5713071), ("b", 2, 0.0, 1.0000025)],
+                                "geo string, c_custkey long, yr1980 double, yr2010 double")
+    got = {r.geo: r.evolution for r in POP.population_change(pop).collect()}
+    assert got == {"a": -20417106, "b": 1000003}
