@@ -73,10 +73,14 @@ def meetings_hourly_stream(spark: SparkSession, folder: str, table: str, checkpo
 
 
 def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
-    """Per hour window: rows and distinct meeting ids, from the stored running counts."""
+    """Per hour window: rows and distinct meeting ids, from the stored running counts.
+
+    The stored table holds one row per (window, id), so counting its non-null ids gives the
+    distinct ids; rows without an id still count as meetings.
+    """
     stored = read_stored_table(spark, table)
     return stored.groupBy("window_start", "window_end").agg(
-        F.sum("n").cast("long").alias("meetings"), F.count(F.lit(1)).alias("distinct_ids"))
+        F.sum("n").cast("long").alias("meetings"), F.count("id").alias("distinct_ids"))
 
 
 def attendance_by_school_year_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,

@@ -52,3 +52,26 @@ def test_attendance_stream_equals_batch(spark, tables_dir, workdir):
     J.run_to_end(J.attendance_by_school_year_stream(spark, folder, table, cp))
     batch = A.attendance_by_school_year(A.master_rows(spark.read.parquet(src)))
     assert normalized(read_stored_table(spark, table).collect()) == normalized(batch.collect())
+
+
+def test_hourly_counts_keep_repeats_and_skip_null_ids(spark, workdir):
+    from datetime import datetime
+
+    from quarry.plans.meetings import MEETINGS_SCHEMA
+
+    # Made-up rows: a repeated id, a row without an id, and a row three days late.
+    def row(meeting_id, created):
+        values = {f.name: None for f in MEETINGS_SCHEMA.fields}
+        values.update(id=meeting_id, createdAt=created)
+        return tuple(values[f.name] for f in MEETINGS_SCHEMA.fields)
+
+    first = [row("a", datetime(2020, 3, 4, 10, 5)), row("a", datetime(2020, 3, 4, 10, 40)),
+             row(None, datetime(2020, 3, 4, 10, 50)), row("b", datetime(2020, 3, 7, 9, 0))]
+    late = [row("c", datetime(2020, 3, 4, 10, 59))]
+    folder, table, cp = f"{workdir}/in", f"{workdir}/out", f"{workdir}/cp"
+    spark.createDataFrame(first, MEETINGS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    J.run_to_end(J.meetings_hourly_stream(spark, folder, table, cp))
+    spark.createDataFrame(late, MEETINGS_SCHEMA).coalesce(1).write.mode("append").parquet(folder)
+    J.run_to_end(J.meetings_hourly_stream(spark, folder, table, cp))
+    got = {(r["window_start"], r["meetings"], r["distinct_ids"]) for r in J.hourly_counts(spark, table).collect()}
+    assert got == {(datetime(2020, 3, 4, 10), 4, 2), (datetime(2020, 3, 7, 9), 1, 1)}
