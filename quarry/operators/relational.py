@@ -52,18 +52,22 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot_threshold: int) -> DataFrame:
+                        hot_threshold: int, max_hot_keys: int = 100_000) -> DataFrame:
     """Inner join of ``left`` with ``right`` (unique in ``right_key``), splitting hot keys.
 
     Keys that ``hot_threshold`` or more left rows share are joined by broadcasting their
-    (at most ``left rows / hot_threshold``) right rows, so no single task receives a hot
-    key's rows; every other key takes the usual shuffle join. Finding the hot keys is one
-    partial-then-final count per key, which combines map-side before its shuffle.
+    right rows, so no single task receives a hot key's rows; every other key takes the
+    usual shuffle join. Finding the hot keys is one partial-then-final count per key, which
+    combines map-side before its shuffle, and its result is checkpointed so it is computed
+    once. Only up to ``max_hot_keys`` hot keys are broadcast (right is unique per key, so
+    that also bounds the broadcast right rows); beyond that the whole join is a plain
+    shuffle join, whose skewed partitions adaptive execution splits at runtime.
     """
     counts = left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__n") >= hot_threshold).select("__hot")
-    bound = left.count() // max(hot_threshold, 1) + 1
-    hot = F.broadcast(hot) if hot.limit(bound + 1).count() <= bound else hot
+    hot = counts.where(F.col("__hot").isNotNull() & (F.col("__n") >= hot_threshold)).select("__hot").checkpoint()
+    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
+        return left.join(right, F.col(left_key) == F.col(right_key))
+    hot = F.broadcast(hot)
     left_hot = left.join(hot, F.col(left_key) == F.col("__hot"), "left_semi")
     left_cold = left.join(hot, F.col(left_key) == F.col("__hot"), "left_anti")
     right_hot = right.join(hot, F.col(right_key) == F.col("__hot"), "left_semi")

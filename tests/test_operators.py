@@ -196,6 +196,19 @@ def test_split_hot_keys_join_equals_plain_join(spark):
     assert sorted(got.collect()) == sorted(plain.collect())
 
 
+def test_split_hot_keys_join_above_the_broadcast_cap(spark):
+    from quarry.operators.relational import split_hot_keys_join
+
+    # Three hot keys, a null key that never matches, and a cap of two broadcast keys.
+    rows = [(i, i % 3 if i < 90 else (None if i < 95 else i)) for i in range(100)]
+    left = spark.createDataFrame(rows, "id int, k int")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(100)], "rk int, v string")
+    plain = sorted(left.join(right, left.k == right.rk).collect())
+    for cap in (2, 3):
+        got = split_hot_keys_join(left, right, "k", "rk", hot_threshold=5, max_hot_keys=cap)
+        assert sorted(got.collect()) == plain
+
+
 def test_top_ranked_orders_and_limits(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(20)], "g int, v int")
     got = top_ranked(df, [F.col("g").desc(), F.col("v").asc()], 4, label="x").collect()
