@@ -22,7 +22,12 @@ ATTENDANCE_RAW_SCHEMA = T.StructType([
 
 
 def watch(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int = 1) -> DataFrame:
-    """A stream of the Parquet files that appear in ``folder``, oldest first."""
+    """A stream of the Parquet files that appear in ``folder``, oldest first.
+
+    Each micro-batch takes at most ``files_per_batch`` new files. Every batch of the jobs
+    below rewrites the stored rows it touches, so a large backlog should be read with a
+    larger value; the watermark then also advances per larger batch.
+    """
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
             .parquet(folder))
 
@@ -43,25 +48,25 @@ def _keyed_sink(spark: SparkSession, table: str, keys: Sequence[str], partition_
 
 
 def meetings_per_department_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                                   available_now: bool = True):
+                                   available_now: bool = True, files_per_batch: int = 1):
     """Running meeting counts per organiser department, cleaned as rows arrive.
 
     Returns the started query; the output table holds (authorDept, COUNT).
     """
-    counts = (clean_meetings(watch(spark, folder, MEETINGS_SCHEMA)).groupBy("authorDept")
+    counts = (clean_meetings(watch(spark, folder, MEETINGS_SCHEMA, files_per_batch)).groupBy("authorDept")
               .agg(F.count(F.lit(1)).alias("COUNT")))
     return _run(counts, _keyed_sink(spark, table, ["authorDept"]), checkpoint, available_now)
 
 
 def meetings_hourly_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                           lateness: str = "10 days", available_now: bool = True):
+                           lateness: str = "10 days", available_now: bool = True, files_per_batch: int = 1):
     """Running row counts per (UTC hour window of creation, meeting id).
 
     The watermark lets rows arrive up to ``lateness`` after their creation time and then
     lets Spark drop the window's state. The output table is partitioned by day, so each
     batch rewrites only the days it touched; ``hourly_counts`` rolls it up per window.
     """
-    stream = watch(spark, folder, MEETINGS_SCHEMA).withWatermark("createdAt", lateness)
+    stream = watch(spark, folder, MEETINGS_SCHEMA, files_per_batch).withWatermark("createdAt", lateness)
     per_id = stream.groupBy(F.window("createdAt", "1 hour").alias("w"), "id").agg(F.count(F.lit(1)).alias("n"))
 
     def prepare(batch: DataFrame) -> DataFrame:
@@ -84,9 +89,9 @@ def hourly_counts(spark: SparkSession, table: str) -> DataFrame:
 
 
 def attendance_by_school_year_stream(spark: SparkSession, folder: str, table: str, checkpoint: str,
-                                     available_now: bool = True):
+                                     available_now: bool = True, files_per_batch: int = 1):
     """Running per-school, per-year attendance statistics as new files arrive."""
-    stats = attendance_by_school_year(master_rows(watch(spark, folder, ATTENDANCE_RAW_SCHEMA)))
+    stats = attendance_by_school_year(master_rows(watch(spark, folder, ATTENDANCE_RAW_SCHEMA, files_per_batch)))
     return _run(stats, _keyed_sink(spark, table, ["schoolId", "schoolYear"]), checkpoint, available_now)
 
 

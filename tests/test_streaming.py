@@ -75,3 +75,12 @@ def test_hourly_counts_keep_repeats_and_skip_null_ids(spark, workdir):
     J.run_to_end(J.meetings_hourly_stream(spark, folder, table, cp))
     got = {(r["window_start"], r["meetings"], r["distinct_ids"]) for r in J.hourly_counts(spark, table).collect()}
     assert got == {(datetime(2020, 3, 4, 10), 4, 2), (datetime(2020, 3, 7, 9), 1, 1)}
+
+
+def test_department_counts_with_several_files_per_batch(spark, tables_dir, workdir):
+    src = f"{tables_dir}/meetings.parquet"
+    folder, table, cp = f"{workdir}/in", f"{workdir}/out", f"{workdir}/cp"
+    _write_chunks(spark, src, folder, 0, 4, 4)
+    J.run_to_end(J.meetings_per_department_stream(spark, folder, table, cp, files_per_batch=3))
+    batch = M.clean_meetings(spark.read.parquet(src)).groupBy("authorDept").agg(F.count(F.lit(1)).alias("COUNT"))
+    assert normalized(read_stored_table(spark, table).collect()) == normalized(batch.collect())
