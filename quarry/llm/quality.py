@@ -123,8 +123,9 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 8000, id_col: str =
     def extract(texts: pd.Series) -> pd.Series:
         return texts.map(features)
 
-    rows = docs.join(F.broadcast(drawn), F.col(id_col) == F.col("labelled")).select(
-        "labelled", extract(F.coalesce(F.col(text_col), F.lit(""))).alias("found"), "good").collect()
+    texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    rows = texts.join(F.broadcast(drawn), F.col("id") == F.col("labelled")).select(
+        "labelled", extract("text").alias("found"), "good").collect()
     rows.sort(key=lambda r: r["labelled"])
     return fit([np.array(r["found"], np.int32) for r in rows], np.array([r["good"] for r in rows], bool))
 

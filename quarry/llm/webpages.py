@@ -166,16 +166,21 @@ def merge(a: list, b: list) -> list:
     return [a[0], a[1] + b[1], text, a[3] + b[3], a[4] + b[4], kids]
 
 
+def varying(wrapper: list) -> int:
+    """Characters of text that differs between pages, in a node and below it."""
+    return (0 if wrapper[2] else wrapper[3]) + sum(map(varying, wrapper[5]))
+
+
 def slots(wrapper: list, path: int = 0) -> Iterator[tuple[int, str]]:
     """Slots of a wrapper that hold no content, by path hash: ``template`` (same text everywhere) or ``links``.
 
     A text is template only beside larger slots whose text varies, so pages that are copies keep theirs.
     """
     path = zlib.crc32(wrapper[0].encode(), path)
-    varying = sum(k[3] for k in wrapper[5] if not k[2])
+    content = sum(map(varying, wrapper[5]))
     for kid in wrapper[5]:
         below = zlib.crc32(kid[0].encode(), path)
-        if kid[2] and kid[1] >= AGREE and kid[3] < varying and kid[0].split(".")[0] not in HEADINGS:
+        if kid[2] and kid[1] >= AGREE and kid[3] < content and kid[0].split(".")[0] not in HEADINGS:
             yield below, "template"
         elif kid[1] >= AGREE and kid[4] > 0.8 * kid[3] > 0:
             yield below, "links"
