@@ -47,6 +47,6 @@ def is_open(days: Sequence[Column], at: Column, precision: str = "minute") -> Co
         return (_bound(r, 1, precision) <= now) & (now <= _bound(r, 7, precision))
 
     return (
-        F.when(F.lower(F.trim(text)) == "closed", F.lit(False))
+        F.when(F.lower(strip(text)) == "closed", F.lit(False))
         .when(text.rlike(SCHEDULE_PATTERN), F.exists(F.split(text, " and "), holds))
     )

@@ -19,15 +19,20 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def strip(c: Column | str) -> Column:
+    """Text without white space of any kind at its ends."""
+    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r\u00a0"))
+
+
 def parse_int(c: Column | str, type_name: str = "int") -> Column:
     """Trimmed text that is an optional sign and digits, within range, else null."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast(type_name))
 
 
 def parse_decimal(c: Column | str, type_name: str = "double") -> Column:
     """Trimmed text that is a plain decimal number, else null."""
-    t = F.trim(_col(c))
+    t = strip(c)
     return F.when(t.rlike(DECIMAL_TEXT), t.try_cast(type_name))
 
 

@@ -17,37 +17,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.columns import quoted
-from quarry.operators.relational import split_hot_keys_join
 
 OPEN, ROOT, DANGLING = "open", "root", "dangling"
 
-# Rows sharing one target at or above this count are joined by broadcast, not by shuffle.
-HOT_TARGET_ROWS = 1_000_000
 
-
-def _compose(jumps: DataFrame, hot_threshold: int = HOT_TARGET_ROWS) -> DataFrame:
+def _compose(jumps: DataFrame) -> DataFrame:
     """One doubling round: follow open jumps by the jump of their target.
 
-    Many rows may point at one target (a hub location); such hot targets are joined by
-    broadcast so their rows are not funnelled into one task.
+    Many rows may point at one target (a hub location); adaptive execution splits the
+    partition that holds them.
     """
     closed = jumps.where(F.col("kind") != OPEN)
     opened = jumps.where(F.col("kind") == OPEN).select(
         "node", F.col("target").alias("a_target"), F.col("dist").alias("a_dist"))
     step = jumps.select(F.col("node").alias("b_node"), F.col("target").alias("b_target"),
                         F.col("dist").alias("b_dist"), F.col("kind").alias("b_kind"))
-    followed = split_hot_keys_join(opened, step, "a_target", "b_node", hot_threshold).select(
+    followed = opened.join(step, F.col("a_target") == F.col("b_node")).select(
         "node", F.col("b_target").alias("target"),
         (F.col("a_dist") + F.col("b_dist")).alias("dist"), F.col("b_kind").alias("kind"))
     return closed.unionByName(followed)
 
 
-def _double_until_stable(jumps: DataFrame, hot_threshold: int) -> DataFrame:
+def _double_until_stable(jumps: DataFrame) -> DataFrame:
     """Double until no open jump closes in a round (or none is left open)."""
     jumps = jumps.checkpoint()
     open_count = jumps.where(F.col("kind") == OPEN).count()
     while open_count:
-        jumps = _compose(jumps, hot_threshold).checkpoint()
+        jumps = _compose(jumps).checkpoint()
         now_open = jumps.where(F.col("kind") == OPEN).count()
         if now_open == open_count:
             break
@@ -55,7 +51,7 @@ def _double_until_stable(jumps: DataFrame, hot_threshold: int) -> DataFrame:
     return jumps
 
 
-def _loop_nodes(jumps: DataFrame, hot_threshold: int) -> DataFrame:
+def _loop_nodes(jumps: DataFrame) -> DataFrame:
     """Nodes that lie on a loop, from the jumps of rows that never close.
 
     The set of targets after 2^k steps shrinks as k grows and stops shrinking exactly when
@@ -64,7 +60,7 @@ def _loop_nodes(jumps: DataFrame, hot_threshold: int) -> DataFrame:
     stuck = jumps.where(F.col("kind") == OPEN).checkpoint()
     size = stuck.select("target").distinct().count()
     while True:
-        stuck = _compose(stuck, hot_threshold).checkpoint()
+        stuck = _compose(stuck).checkpoint()
         new_size = stuck.select("target").distinct().count()
         if new_size == size:
             return stuck.select(F.col("target").alias("node")).distinct()
@@ -88,7 +84,7 @@ def _loop_lengths(loop_nodes: DataFrame, step: DataFrame) -> DataFrame:
     return state.select("node", "label").join(sizes, "label").select("node", "loop_len")
 
 
-def resolve_roots(df: DataFrame, id_col: str, parent_col: str, hot_threshold: int = HOT_TARGET_ROWS) -> DataFrame:
+def resolve_roots(df: DataFrame, id_col: str, parent_col: str) -> DataFrame:
     """Per row: ``root_id``, ``depth`` and ``status`` of its parent chain.
 
     A row whose parent is null or itself is a ``root`` (depth 0). Otherwise the chain is
@@ -107,7 +103,7 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, hot_threshold: in
         "node", F.col("parent").alias("target"), F.lit(1).alias("dist"),
         F.when(F.col("p_node").isNull(), F.lit(DANGLING))
         .when(F.col("p_root"), F.lit(ROOT)).otherwise(F.lit(OPEN)).alias("kind"))
-    jumps = _double_until_stable(first, hot_threshold)
+    jumps = _double_until_stable(first)
 
     ended = jumps.where(F.col("kind") != OPEN).select(
         "node",
@@ -115,7 +111,7 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, hot_threshold: in
         F.col("dist").alias("depth"),
         F.when(F.col("kind") == ROOT, F.lit("resolved")).otherwise(F.lit("dangling")).alias("status"))
 
-    looping = _looping(jumps, first, hot_threshold)
+    looping = _looping(jumps, first)
     result = (roots.select("node", F.col("node").alias("root_id"), F.lit(0).alias("depth"),
                            F.lit("root").alias("status"))
               .unionByName(ended).unionByName(looping))
@@ -123,14 +119,14 @@ def resolve_roots(df: DataFrame, id_col: str, parent_col: str, hot_threshold: in
                          "status")
 
 
-def _looping(jumps: DataFrame, first: DataFrame, hot_threshold: int) -> DataFrame:
+def _looping(jumps: DataFrame, first: DataFrame) -> DataFrame:
     """Depth and status of rows whose chain runs into a loop."""
     stuck = jumps.where(F.col("kind") == OPEN)
     if stuck.limit(1).count() == 0:
         return first.limit(0).select("node", F.lit(None).cast("long").alias("root_id"),
                                      F.lit(0).alias("depth"), F.lit("cycle").alias("status"))
     step = first.where(F.col("kind") == OPEN).select("node", "target")
-    on_loop = _loop_nodes(jumps, hot_threshold)
+    on_loop = _loop_nodes(jumps)
     lengths = _loop_lengths(on_loop, step)
     # Steps from each stuck row to its first loop node, with loop nodes as the end points.
     stuck_nodes = stuck.select("node")
@@ -139,7 +135,7 @@ def _looping(jumps: DataFrame, first: DataFrame, hot_threshold: int) -> DataFram
         "node", "target", F.lit(1).alias("dist"),
         F.when(F.col("l_node").isNotNull(), F.lit(ROOT)).otherwise(F.lit(OPEN)).alias("kind"))
     tails = entry.join(on_loop.select(F.col("node").alias("x")), F.col("node") == F.col("x"), "left_anti")
-    tails = _double_until_stable(tails, hot_threshold)
+    tails = _double_until_stable(tails)
     tail_depth = tails.join(lengths.select(F.col("node").alias("target"), "loop_len"), "target").select(
         "node", (F.col("dist") + F.col("loop_len")).alias("depth"))
     loop_depth = lengths.select("node", F.col("loop_len").alias("depth"))

@@ -8,17 +8,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sized_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows.
-
-    The check is a bounded job (it stops counting past the limit). Above the bound the
-    DataFrame is returned unchanged and Spark plans a shuffle join, with adaptive
-    execution still free to broadcast it at runtime when it turns out small.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def top_ranked(df: DataFrame, order: Sequence[Column], k: int, label: str | None = None,
                rank_col: str = "rank", label_col: str = "ranking") -> DataFrame:
     """The first ``k`` rows under ``order`` with their 1-based rank.
@@ -49,28 +38,3 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def split_hot_keys_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                        hot_threshold: int, max_hot_keys: int = 100_000) -> DataFrame:
-    """Inner join of ``left`` with ``right`` (unique in ``right_key``), splitting hot keys.
-
-    Keys that ``hot_threshold`` or more left rows share are joined by broadcasting their
-    right rows, so no single task receives a hot key's rows; every other key takes the
-    usual shuffle join. Finding the hot keys is one partial-then-final count per key, which
-    combines map-side before its shuffle, and its result is checkpointed so it is computed
-    once. Only up to ``max_hot_keys`` hot keys are broadcast (right is unique per key, so
-    that also bounds the broadcast right rows); beyond that the whole join is a plain
-    shuffle join, whose skewed partitions adaptive execution splits at runtime.
-    """
-    counts = left.groupBy(F.col(left_key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
-    hot = counts.where(F.col("__hot").isNotNull() & (F.col("__n") >= hot_threshold)).select("__hot").checkpoint()
-    if hot.limit(max_hot_keys + 1).count() > max_hot_keys:
-        return left.join(right, F.col(left_key) == F.col(right_key))
-    hot = F.broadcast(hot)
-    left_hot = left.join(hot, F.col(left_key) == F.col("__hot"), "left_semi")
-    left_cold = left.join(hot, F.col(left_key) == F.col("__hot"), "left_anti")
-    right_hot = right.join(hot, F.col(right_key) == F.col("__hot"), "left_semi")
-    hot_part = left_hot.join(F.broadcast(right_hot), F.col(left_key) == F.col(right_key))
-    cold_part = left_cold.join(right, F.col(left_key) == F.col(right_key))
-    return hot_part.unionByName(cold_part)

@@ -1,8 +1,7 @@
 """County census estimates, the zip-to-county crosswalk and higher-education campuses.
 
-The census and the crosswalk are reference tables that do not grow with the feeds, so
-joins against them broadcast after a bounded size check; the campus table is the side
-that scales.
+The census and the crosswalk are reference tables that do not grow with the feeds, so Spark
+broadcasts them by their size; the campus table is the side that scales.
 """
 
 from __future__ import annotations
@@ -12,13 +11,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import split_part
 from quarry.operators.graph import resolve_roots
-from quarry.operators.relational import sized_broadcast
 from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
 
-# Reference tables above this many rows are joined with a shuffle instead of a broadcast.
-REFERENCE_ROWS_LIMIT = 500_000
-
 
 def read_census_csv(spark: SparkSession, path: str) -> DataFrame:
     """The census export: CSV decoded as Windows-1252, with inferred types."""
@@ -55,17 +50,15 @@ def institution_counties(campuses: DataFrame, zip_counties: DataFrame) -> DataFr
     """Institutions paired with every crosswalk row of their address zip."""
     inst = campuses.where(F.col("LocationType") == "Institution").select(
         "DapipId", "LocationName", address_zip(F.col("Address")).alias("zip"))
-    crosswalk = sized_broadcast(zip_counties.select(F.col("zip").cast("int").alias("zip"),
-                                                    F.col("county").cast("long").alias("county")),
-                                REFERENCE_ROWS_LIMIT)
+    crosswalk = zip_counties.select(F.col("zip").cast("int").alias("zip"),
+                                                    F.col("county").cast("long").alias("county"))
     return inst.join(crosswalk, "zip")
 
 
 def _census_lookup(census: DataFrame) -> DataFrame:
-    return sized_broadcast(census.select(F.col("GEO_id2").cast("long").alias("county"),
+    return census.select(F.col("GEO_id2").cast("long").alias("county"),
                                          F.col("GEO_display_label").alias("county_label"),
-                                         F.col("respop72017").cast("long").alias("pop2017")),
-                           REFERENCE_ROWS_LIMIT)
+                                         F.col("respop72017").cast("long").alias("pop2017"))
 
 
 def institutions_by_county(campuses: DataFrame, zip_counties: DataFrame, census: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.text import parse_grouped_number
+from quarry.functions.text import parse_int
 from quarry.operators.columns import quoted, recode, sanitize_column_names
 from quarry.sources.files import read_csv
 from quarry.sources.tables import overwrite_table, read_stored_table
@@ -18,11 +18,11 @@ CODE_RECODES = {"2A": "20", "2B": "20"}
 
 def clean_population(df: DataFrame, code_col: str, count_cols: Sequence[str],
                      recodes: Mapping[str, str] = CODE_RECODES, drop: Sequence[str] = ("_c9",)) -> DataFrame:
-    """Recode department codes (rows are not merged), parse comma-grouped counts to
-    integers, drop unwanted columns, and strip spaces from every column name."""
-    converted = {code_col: recode(quoted(code_col), recodes)}
+    """Recode department codes (rows are not merged) and parse them and comma-grouped counts to
+    integers, null where the text is none, drop unwanted columns, and strip spaces from every column name."""
+    converted = {code_col: parse_int(recode(quoted(code_col).cast("string"), recodes))}
     for c in count_cols:
-        converted[c] = parse_grouped_number(quoted(c), "long")
+        converted[c] = parse_int(F.regexp_replace(quoted(c).cast("string"), ",", ""))
     cols = [converted[c].alias(c) if c in converted else quoted(c) for c in df.columns if c not in drop]
     return sanitize_column_names(df.select(*cols))
 

@@ -22,7 +22,7 @@ PROBES = ("2019-03-11 14:30:00", "2019-04-27 16:00:00", "2020-01-26 05:00:00")
 
 def read_libraries_csv(spark: SparkSession, path: str) -> DataFrame:
     """The libraries export: header CSV decoded as Windows-1252, every column text."""
-    return read_csv(spark, path, header=True, encoding="cp1252", multiline=True)
+    return read_csv(spark, path, header=True, encoding="cp1252")
 
 
 def _day_columns() -> list:

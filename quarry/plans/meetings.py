@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.dates import epoch_seconds, epoch_to_text, utc_date
 from quarry.functions.numbers import null_outside
-from quarry.functions.text import contains_any, parse_int
+from quarry.functions.text import contains_any, parse_int, strip
 from quarry.operators.relational import top_ranked
 from quarry.operators.versions import ORDER_COL, latest_per_key, with_table_order
 from quarry.sources.files import TIMESTAMP_PATTERN, read_json
@@ -123,7 +123,8 @@ def validate_meetings_job(spark: SparkSession, json_path: str, output_path: str,
     broken = F.col("_corrupt_record").isNotNull()
     status = F.when(broken | (F.size("missing") > 0), F.lit("quarantined")).otherwise(F.lit("passed"))
     checked.withColumn("status", status).write.format(fmt).mode(mode).partitionBy("status").save(output_path)
-    quarantined = read_stored_table(spark, f"{output_path}/status=quarantined", fmt=fmt)
+    layout = T.StructType([*checked.schema.fields, T.StructField("status", T.StringType())])
+    quarantined = spark.read.format(fmt).schema(layout).load(output_path).where("status = 'quarantined'")
     unparseable = quarantined.where(F.col("_corrupt_record").isNotNull()).count()
     failing = quarantined.where(F.col("_corrupt_record").isNull()).select(
         "id", "authorId", "createdAt", "startAt", "missing")
@@ -132,7 +133,7 @@ def validate_meetings_job(spark: SparkSession, json_path: str, output_path: str,
 
 def passed_meetings(spark: SparkSession, output_path: str, fmt: str = "parquet") -> DataFrame:
     """The rows that passed validation, in the feed's declared layout."""
-    return read_stored_table(spark, f"{output_path}/status=passed", fmt=fmt).drop("_corrupt_record", "missing")
+    return read_stored_table(spark, output_path, fmt=fmt).where("status = 'passed'").select(MEETINGS_SCHEMA.fieldNames())
 
 
 # ---------------------------------------------------------------- latest versions
@@ -207,7 +208,7 @@ def meeting_duration_by_type(meetings: DataFrame) -> DataFrame:
     latest = latest_versions(needed)
     minutes = (F.unix_micros("endAt") - F.unix_micros("startAt")) / F.lit(60_000_000.0)
     timed = F.col("startAt").isNotNull() & F.col("endAt").isNotNull() & (F.col("endAt") >= F.col("startAt"))
-    return (latest.withColumn("organizer", F.lower(F.trim("authorType")))
+    return (latest.withColumn("organizer", F.lower(strip("authorType")))
             .withColumn("minutes", F.when(timed, minutes))
             .groupBy("organizer")
             .agg(F.count(F.lit(1)).alias("meetings"), F.count_if(timed).alias("timed"),

@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.numbers import exact_avg, exact_sum
 from quarry.functions.registry import capped_points_sum, floor_points_sum
+from quarry.functions.text import strip
 from quarry.operators.relational import distinct_count, top_ranked
 from quarry.operators.reuse import repartition_profile
 from quarry.sources.files import read_csv, read_orc, write_orc
@@ -101,7 +102,7 @@ def top_customers_by_revenue(purchases: DataFrame, k: int = 10) -> DataFrame:
 def purchases_state_totals(purchases: DataFrame) -> DataFrame:
     """Per normalised state code: customers, lines, units and revenue."""
     return (
-        purchases.withColumn("state_code", F.upper(F.trim("state")))
+        purchases.withColumn("state_code", F.upper(strip("state")))
         .groupBy("state_code")
         .agg(
             distinct_count("firstName", "lastName").alias("customers"),

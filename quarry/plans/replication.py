@@ -10,18 +10,13 @@ from quarry.sources.tables import read_table
 MODES = ("default", "noop", "full")
 
 
-def replicate(df: DataFrame, copies: int, min_partitions: int | None = None) -> DataFrame:
-    """``copies`` copies of every row, generated in place: one scan, no union.
+def replicate(df: DataFrame, copies: int, partitions: int | None = None) -> DataFrame:
+    """``copies`` copies of every row, generated in place: one scan, no union and no shuffle.
 
-    The copies are generated inside each input partition, so the output is ``copies``
-    times larger than the scan with no shuffle. When the input has fewer partitions than
-    ``min_partitions`` (by default the session's parallelism) it is first spread evenly,
-    so a small input still uses every core; a large input is never reshuffled.
+    ``partitions`` first spreads the rows evenly over so many tasks, for small inputs in few files.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        df = df.repartition(target)
-    return df.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
+    spread = df.repartition(partitions) if partitions else df
+    return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
 
 
 def interval_midpoint(df: DataFrame, lower: str, upper: str, copies: int = 62, mode: str = "default") -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.arrays import zip_with_default
-from quarry.functions.text import parse_date, parse_decimal, parse_int, split_part
+from quarry.functions.text import parse_date, parse_decimal, parse_int, split_part, strip
 from quarry.operators.columns import conform, to_layout
 from quarry.operators.nested import flatten_nested, nested_join
 from quarry.sources.files import read_csv, read_json, read_xml
@@ -98,7 +98,7 @@ def harmonize(exports: DataFrame, feed: DataFrame) -> DataFrame:
 
 def read_exports_csv(spark: SparkSession, path: str) -> DataFrame:
     """The flat export as header CSV, every column text."""
-    return read_csv(spark, path, header=True, multiline=True)
+    return read_csv(spark, path, header=True)
 
 
 def read_feed_json(spark: SparkSession, path: str) -> DataFrame:
@@ -114,7 +114,7 @@ def harmonize_job(spark: SparkSession, exports_csv: str, feed_json: str) -> tupl
 
 def restaurants_per_city(harmonized: DataFrame) -> DataFrame:
     """Rows and distinct establishments per county and normalised city name."""
-    return (harmonized.withColumn("city_key", F.upper(F.trim("city")))
+    return (harmonized.withColumn("city_key", F.upper(strip("city")))
             .groupBy("county", "city_key")
             .agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("datasetId").alias("establishments")))
 
@@ -137,7 +137,7 @@ def fact_sheets(exports: DataFrame, inspections: DataFrame) -> DataFrame:
 
 def fact_sheets_job(spark: SparkSession, exports_csv: str, inspections_csv: str) -> DataFrame:
     return fact_sheets(read_exports_csv(spark, exports_csv),
-                       read_csv(spark, inspections_csv, header=True, multiline=True))
+                       read_csv(spark, inspections_csv, header=True))
 
 
 def inspection_summary(exports: DataFrame, inspections: DataFrame) -> DataFrame:

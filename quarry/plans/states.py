@@ -7,12 +7,11 @@ mode (none, cache, eager or lazy checkpoint) so the reports do not rescan the so
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import truncated_rate
 from quarry.functions.text import parse_decimal_comma, parse_grouped_number
-from quarry.operators.relational import top_ranked, union_all
 from quarry.operators.reuse import materialize
 from quarry.sources.files import read_csv
 from quarry.sources.tables import read_table
@@ -49,42 +48,42 @@ def state_summary(cities: DataFrame) -> DataFrame:
     return summary.withColumn("gdp_capita", F.try_divide(F.col("gdp_2016"), F.col("pop_2016")) * F.lit(1000))
 
 
-def _ranking(summary: DataFrame, label: str, value: Column, k: int, extra: list[Column] | None = None) -> DataFrame:
-    scored = summary.select("STATE", value.cast("double").alias("value"), *(extra or []))
-    ranked = top_ranked(scored, [F.col("value").desc_nulls_last(), F.col("STATE").asc()], k, label=label)
-    cols = ["ranking", F.col("rank").cast("int").alias("rank"), "STATE", "value"]
-    return ranked.select(*cols, *[c for c in scored.columns if c not in ("STATE", "value")])
+def _rankings(summary: DataFrame, values: dict[str, tuple[Column, int]], *extra: Column) -> DataFrame:
+    """The top states of several rankings, each (value, length), from one pass over the summary.
+
+    Every state becomes one row per ranking; ties go by state, null values last.
+    """
+    entries = F.array(*[F.struct(F.lit(name).alias("ranking"), value.cast("double").alias("value"), F.lit(k).alias("k"))
+                        for name, (value, k) in values.items()])
+    rows = summary.select("STATE", F.explode(entries).alias("of"), *extra).select("of.*", "STATE", *[
+        c for c in summary.select(*extra).columns])
+    order = Window.partitionBy("ranking").orderBy(F.col("value").desc_nulls_last(), "STATE")
+    return rows.withColumn("rank", F.row_number().over(order)).where("rank <= k").select(
+        "ranking", "rank", "STATE", "value", *summary.select(*extra).columns)
 
 
 def state_size_rankings(summary: DataFrame) -> DataFrame:
     """Top 30 by population, top 30 by area (2 decimals), top 5 by whole GDP per capita."""
-    return union_all([
-        _ranking(summary, "population", F.col("pop_2016"), 30),
-        _ranking(summary, "area", F.round("area", 2), 30),
-        _ranking(summary, "gdp_capita", F.col("gdp_capita").try_cast("long"), 5),
-    ])
+    return _rankings(summary, {"population": (F.col("pop_2016"), 30), "area": (F.round("area", 2), 30),
+                               "gdp_capita": (F.col("gdp_capita").try_cast("long"), 5)})
 
 
 def state_per_capita_rates(summary: DataFrame) -> DataFrame:
     """Top 5 states per rate: outlets and post offices per million, vehicles per thousand."""
     pop = F.col("pop_2016")
-    return union_all([
-        _ranking(summary, "mcd_1m_inh", truncated_rate(F.col("mc_donalds_ct"), pop, 100_000_000, 100), 5),
-        _ranking(summary, "walmart_1m_inh", truncated_rate(F.col("wal_mart_ct"), pop, 100_000_000, 100), 5),
-        _ranking(summary, "post_office_1m_inh", truncated_rate(F.col("post_offices_ct"), pop, 100_000_000, 100), 5),
-        _ranking(summary, "veh_1k_inh", truncated_rate(F.col("cars_ct") + F.col("moto_ct"), pop, 100_000, 100), 5),
-    ])
+    return _rankings(summary, {
+        "mcd_1m_inh": (truncated_rate(F.col("mc_donalds_ct"), pop, 100_000_000, 100), 5),
+        "walmart_1m_inh": (truncated_rate(F.col("wal_mart_ct"), pop, 100_000_000, 100), 5),
+        "post_office_1m_inh": (truncated_rate(F.col("post_offices_ct"), pop, 100_000_000, 100), 5),
+        "veh_1k_inh": (truncated_rate(F.col("cars_ct") + F.col("moto_ct"), pop, 100_000, 100), 5)})
 
 
 def state_per_area_rates(summary: DataFrame) -> DataFrame:
     """Top 5 states by post offices per 100,000 km2 and by planted share, with whole area."""
     area = F.col("area")
-    area_km2 = [area.try_cast("long").alias("area_km2")]
-    return union_all([
-        _ranking(summary, "post_office_100k_km2",
-                 truncated_rate(F.col("post_offices_ct"), area, 10_000_000, 100), 5, area_km2),
-        _ranking(summary, "agr_area_pct", truncated_rate(F.col("agr_area"), area, 1000, 10), 5, area_km2),
-    ])
+    return _rankings(summary, {
+        "post_office_100k_km2": (truncated_rate(F.col("post_offices_ct"), area, 10_000_000, 100), 5),
+        "agr_area_pct": (truncated_rate(F.col("agr_area"), area, 1000, 10), 5)}, area.try_cast("long").alias("area_km2"))
 
 
 def state_reports(cities: DataFrame, mode: str = "none") -> dict[str, DataFrame]:

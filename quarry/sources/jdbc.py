@@ -7,6 +7,7 @@ in parallel instead of one connection.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,7 +48,10 @@ def keyword_filter_query(table: str, text_column: str, keywords: Sequence[str],
     def lit(s: str) -> str:
         return "'" + s.replace("'", "''") + "'"
 
-    likes = " OR ".join(f"LOWER({text_column}) LIKE {lit('%' + k.lower() + '%')}" for k in keywords)
+    def escaped(s: str) -> str:
+        return re.sub("([!%_])", r"!\1", s)
+
+    likes = " OR ".join(f"LOWER({text_column}) LIKE {lit('%' + escaped(k.lower()) + '%')} ESCAPE '!'" for k in keywords)
     where = f"({likes})"
     if number_column is not None and threshold is not None:
         where += f" AND {number_column} > {float(threshold)!r}"

@@ -2,9 +2,8 @@
 
 Files are listed by Spark's ``binaryFile`` source (recursive lookup, extension filter), so
 the listing and the work are split across tasks; a small reader of the JPEG/EXIF layout runs
-on each Arrow batch inside ``mapInPandas``. The tags and the frame size sit at the start of
-a file, so by default each task reads only the first ``header_bytes`` of its files (the scan
-itself never loads file contents); ``header_bytes=None`` reads whole files through the scan.
+on each Arrow batch inside ``mapInPandas``. Each task walks the segments of its files up to the
+picture data and reads only those that hold tags or the frame size.
 A damaged or tagless file yields nulls for the tags it lacks instead of failing the job.
 """
 
@@ -123,14 +122,21 @@ def _safe_tags(data: bytes) -> dict[str, object]:
         return {}
 
 
-def _read_head(path: str, n: int) -> bytes:
-    """The first ``n`` bytes of a file on any filesystem pyarrow can open (local, HDFS, S3)."""
-    try:
-        fs, inner = pafs.FileSystem.from_uri(path)
-        with fs.open_input_stream(inner) as fh:
-            return fh.read(n)
-    except (OSError, ValueError):
-        return b""
+def _read_header(path: str) -> bytes:
+    """The EXIF and frame segments of a JPEG file, wherever they lie before the picture data.
+
+    All other segments are skipped by seeking. Works on any filesystem pyarrow can open; read errors are raised.
+    """
+    fs, inner = pafs.FileSystem.from_uri(path)
+    with fs.open_input_file(inner) as file:
+        found = [file.read(2)]
+        while found[0] == b"\xff\xd8" and len(mark := file.read(4)) == 4 and mark[0] == 0xFF and mark[1] != 0xDA:
+            length = struct.unpack(">H", mark[2:])[0] - 2
+            if mark[1] == 0xE1 or mark[1] in _SOF:
+                found.append(mark + file.read(length))
+            else:
+                file.seek(file.tell() + length)
+        return b"".join(found)
 
 
 def _to_frame(rows: list[dict]) -> pd.DataFrame:
@@ -142,47 +148,26 @@ def _to_frame(rows: list[dict]) -> pd.DataFrame:
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Tags from the full contents the scan loaded."""
+    """Tags of each listed file, read inside the task."""
     cols = [f.name for f in PHOTO_SCHEMA.fields]
     for pdf in batches:
         rows = []
-        for path, length, content in zip(pdf["path"], pdf["length"], pdf["content"]):
-            tags = _safe_tags(bytes(content) if content is not None else b"")
+        for path, length in zip(pdf["path"], pdf["length"]):
+            tags = _safe_tags(_read_header(path))
             rows.append({"path": path, "size": int(length), **{k: tags.get(k) for k in cols[2:]}})
         yield _to_frame(rows)
 
 
-def _extract_heads(header_bytes: int):
-    """Tags from the first ``header_bytes`` of each listed file, read inside the task."""
-    def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        cols = [f.name for f in PHOTO_SCHEMA.fields]
-        for pdf in batches:
-            rows = []
-            for path, length in zip(pdf["path"], pdf["length"]):
-                tags = _safe_tags(_read_head(path, header_bytes))
-                rows.append({"path": path, "size": int(length), **{k: tags.get(k) for k in cols[2:]}})
-            yield _to_frame(rows)
-    return extract
-
-
 def read_photo_metadata(spark: SparkSession, folder: str, *, extensions: Sequence[str] = ("jpg", "jpeg"),
-                        recursive: bool = True, limit: int | None = None,
-                        header_bytes: int | None = 262_144) -> DataFrame:
+                        recursive: bool = True, limit: int | None = None) -> DataFrame:
     """One row per photo: path, size, capture time, make, model, width, height, GPS.
 
     ``limit`` keeps the first photos in path order, so the selection is repeatable.
-    ``header_bytes`` bounds how much of each file is read (EXIF segments are at most 64 KiB
-    and come first); ``None`` reads whole files.
     """
     exts = sorted({e.lower() for e in extensions} | {e.upper() for e in extensions})
     files = (spark.read.format("binaryFile").option("recursiveFileLookup", recursive)
              .option("pathGlobFilter", "*.{" + ",".join(exts) + "}").load(folder))
-    if header_bytes is None:
-        listed = files.select("path", "length", "content")
-        extract = _extract
-    else:
-        listed = files.select("path", "length")
-        extract = _extract_heads(header_bytes)
+    listed = files.select("path", "length")
     if limit is not None:
         listed = listed.orderBy("path").limit(limit)
-    return listed.mapInPandas(extract, PHOTO_SCHEMA).withColumn("size", F.col("size").cast("long"))
+    return listed.mapInPandas(_extract, PHOTO_SCHEMA).withColumn("size", F.col("size").cast("long"))

@@ -69,31 +69,3 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
     if partition_by:
         writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
     writer.save(path)
-
-
-def replace_keys(spark: SparkSession, updates: DataFrame, path: str, keys: Sequence[str], *,
-                 fmt: str = "parquet", partition_by: Sequence[str] | None = None) -> None:
-    """Replace the stored rows whose keys appear in ``updates`` (null keys included).
-
-    Used for running aggregates, where each new row is the complete current value of its
-    key. Applying the same updates twice gives the same table. With ``partition_by``
-    only the touched partitions are rewritten.
-    """
-    existing = try_read_stored_table(spark, path, fmt=fmt)
-    merged = updates
-    if existing is not None:
-        existing = existing.select(*updates.columns)
-        if partition_by:
-            existing = existing.join(updates.select(*partition_by).distinct(), list(partition_by), "left_semi")
-        u = updates.select(*[F.col(k).alias(f"__u_{k}") for k in keys])
-        cond = None
-        for k in keys:
-            c = existing[k].eqNullSafe(u[f"__u_{k}"])
-            cond = c if cond is None else cond & c
-        kept = existing.join(u, cond, "left_anti")
-        merged = kept.unionByName(updates)
-    merged = merged.checkpoint()
-    writer = merged.write.format(fmt).mode("overwrite")
-    if partition_by:
-        writer = writer.option("partitionOverwriteMode", "dynamic").partitionBy(*partition_by)
-    writer.save(path)

@@ -267,10 +267,10 @@ def test_department_population_cleaning(spark, workdir):
                                     ["Population municipale", "Population totale"], drop=["_c4"])
     assert out.columns == ["Codedépartement", "Nom", "Populationmunicipale", "Populationtotale"]
     rows = {(r.Codedépartement, r.Nom): r for r in out.collect()}
-    assert len(rows) == 4 and ("20", "Corse-du-Sud") in rows and ("20", "Haute-Corse") in rows
-    assert rows[("01", "Ain")].Populationmunicipale == 643350
-    assert rows[("75", "Paris")].Populationmunicipale is None
-    assert rows[("75", "Paris")].Populationtotale == 2187526
+    assert len(rows) == 4 and (20, "Corse-du-Sud") in rows and (20, "Haute-Corse") in rows
+    assert rows[(1, "Ain")].Populationmunicipale == 643350
+    assert rows[(75, "Paris")].Populationmunicipale is None
+    assert rows[(75, "Paris")].Populationtotale == 2187526
 
 
 def test_county_growth_row_order(spark, duck, tables_dir):

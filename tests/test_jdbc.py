@@ -6,10 +6,10 @@ from quarry.sources import jdbc
 
 
 def test_keyword_filter_query_quotes_and_lowercases():
-    sql = jdbc.keyword_filter_query("film", "description", ["Drama", "it's"], "rental_rate", 2.5,
+    sql = jdbc.keyword_filter_query("film", "description", ["Drama", "it's 5%"], "rental_rate", 2.5,
                                     columns=["title", "description"])
-    assert sql == ("SELECT title, description FROM film WHERE (LOWER(description) LIKE '%drama%' OR "
-                   "LOWER(description) LIKE '%it''s%') AND rental_rate > 2.5")
+    assert sql == ("SELECT title, description FROM film WHERE (LOWER(description) LIKE '%drama%' ESCAPE '!' OR "
+                   "LOWER(description) LIKE '%it''s 5!%%' ESCAPE '!') AND rental_rate > 2.5")
 
 
 def test_custom_schema_maps_vendor_types_case_insensitively():

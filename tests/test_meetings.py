@@ -117,3 +117,13 @@ def test_small_upsert_rewrites_only_touched_buckets(spark, tables_dir, workdir):
     M.upsert_meetings(spark, src.where(F.col("id") == one_id), path, buckets=16)
     after = {d: os.path.getmtime(os.path.join(path, d)) for d in os.listdir(path) if d.startswith(M.BUCKET_COL)}
     assert len(before) == 16 and sum(before[d] != after[d] for d in before) == 1
+
+
+def test_validation_of_clean_and_of_broken_feeds(spark, workdir):
+    good = '{"id": "a", "authorId": "b", "createdAt": "2020-01-01 00:00:00", "startAt": "2020-01-02 00:00:00"}'
+    for name, line, failing in (("clean", good, 0), ("broken", '{"id": "a"}', 1)):
+        with open(f"{workdir}/{name}.json", "w") as fh:
+            fh.write(line + "\n")
+        rows, unparseable = M.validate_meetings_job(spark, f"{workdir}/{name}.json", f"{workdir}/{name}-out")
+        assert (rows.count(), unparseable) == (failing, 0)
+        assert M.passed_meetings(spark, f"{workdir}/{name}-out").count() == 1 - failing

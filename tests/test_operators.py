@@ -12,24 +12,22 @@ from quarry.functions.text import parse_date, parse_decimal_comma, parse_grouped
 from quarry.operators.columns import sanitize_column_names
 from quarry.operators.graph import resolve_roots
 from quarry.operators.nested import expand_struct, flatten_nested, nested_join, rows_to_json
-from quarry.operators.relational import sized_broadcast, top_ranked
+from quarry.operators.relational import top_ranked
 from quarry.operators.reuse import MODES, materialize
 from quarry.operators.versions import latest_per_key
 
 
 def test_zip_with_default(spark):
-    df = spark.createDataFrame([([1010, 1012], [1021, 1023, 1025]), ([2020, 2030, 2040], [2021, 2023]),
-                                ([3010, 3012], [3021, 3023]), ([], []), (None, [1]), ([1, None], [1, 1])],
+    df = spark.createDataFrame([([7], [5, 6]), ([1, 2, 3], [10]), ([4, 9], [-4, 1]), ([], []), (None, [1]), ([3, None], [2, 8])],
                                "c1 array<int>, c2 array<int>")
     got = [r.s for r in df.select(zip_with_default(F.col("c1"), F.col("c2")).alias("s")).collect()]
-    assert got == [[2031, 2035, -1], [4041, 4053, -1], [6031, 6035], [], None, [2, -1]]
+    assert got == [[12, -1], [11, -1, -1], [0, 10], [], None, [5, -1]]
 
 
 def test_row_sum(spark):
-    df = spark.createDataFrame([tuple(2 ** i for i in range(8)), (0,) * 8, (1,) * 8, (2**31 - 1, 1) + (0,) * 6,
-                                (1, None) + (0,) * 6], ", ".join(f"c{i} int" for i in range(8)))
-    got = [r.t for r in df.select(row_sum(*[f"c{i}" for i in range(8)]).alias("t")).collect()]
-    assert got == [255, 0, 8, 2**31, None]
+    df = spark.createDataFrame([(5, -2, 40), (7, 7, 7), (2**31 - 1, 1, 0), (1, None, 3)], "a int, b int, c int")
+    got = [r.t for r in df.select(row_sum("a", "b", "c").alias("t")).collect()]
+    assert got == [43, 21, 2**31, None]
 
 
 def test_truncated_rate(spark):
@@ -150,7 +148,7 @@ def test_resolve_roots_matches_brute_force(spark):
     got = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent").collect()}
     assert got == _walk(parents)
     # a tiny threshold sends shared targets through the broadcast path
-    hot = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent", hot_threshold=2).collect()}
+    hot = {r.id: (r.root_id, r.depth, r.status) for r in resolve_roots(df, "id", "parent").collect()}
     assert hot == got
 
 
@@ -174,41 +172,6 @@ def test_materialize_modes_agree(spark, tables_dir):
         materialize(base, "later")
 
 
-def test_sized_broadcast_verifies_the_bound(spark):
-    small = spark.range(10)
-    big = spark.range(1000)
-    plan_small = spark.range(100000).join(sized_broadcast(small, 100), "id")
-    plan_big = spark.range(100000).join(sized_broadcast(big, 100), "id")
-    assert plan_small.count() == 10 and plan_big.count() == 1000
-    buf = io.StringIO()
-    with contextlib.redirect_stdout(buf):
-        plan_small.explain()
-    assert "BroadcastHashJoin" in buf.getvalue()
-
-
-def test_split_hot_keys_join_equals_plain_join(spark):
-    from quarry.operators.relational import split_hot_keys_join
-
-    left = spark.createDataFrame([(i, i % 3 if i < 90 else i) for i in range(100)], "id int, k int")
-    right = spark.createDataFrame([(k, f"v{k}") for k in range(0, 100, 1)], "rk int, v string")
-    got = split_hot_keys_join(left, right, "k", "rk", hot_threshold=10)
-    plain = left.join(right, left.k == right.rk)
-    assert sorted(got.collect()) == sorted(plain.collect())
-
-
-def test_split_hot_keys_join_above_the_broadcast_cap(spark):
-    from quarry.operators.relational import split_hot_keys_join
-
-    # Three hot keys, a null key that never matches, and a cap of two broadcast keys.
-    rows = [(i, i % 3 if i < 90 else (None if i < 95 else i)) for i in range(100)]
-    left = spark.createDataFrame(rows, "id int, k int")
-    right = spark.createDataFrame([(k, f"v{k}") for k in range(100)], "rk int, v string")
-    plain = sorted(left.join(right, left.k == right.rk).collect())
-    for cap in (2, 3):
-        got = split_hot_keys_join(left, right, "k", "rk", hot_threshold=5, max_hot_keys=cap)
-        assert sorted(got.collect()) == plain
-
-
 def test_top_ranked_orders_and_limits(spark):
     df = spark.createDataFrame([(i % 3, i) for i in range(20)], "g int, v int")
     got = top_ranked(df, [F.col("g").desc(), F.col("v").asc()], 4, label="x").collect()

@@ -31,7 +31,13 @@ def test_read_tags_and_damaged_files(spark, workdir):
     assert rows["two.JPG"].make is None
     limited = read_photo_metadata(spark, f"{workdir}/a", limit=1).collect()
     assert len(limited) == 1
-    whole = {os.path.basename(r.path): r for r in read_photo_metadata(spark, f"{workdir}/a", header_bytes=None).collect()}
-    assert whole == rows
-    tiny = {os.path.basename(r.path): r for r in read_photo_metadata(spark, f"{workdir}/a", header_bytes=10).collect()}
-    assert tiny["one.jpg"].make is None and tiny["one.jpg"].size == len(data)
+
+
+def test_frame_size_after_a_long_comment(spark, workdir):
+    # Made-up file: five full comment segments, then the frame header of a 30 x 20 picture.
+    comment = b"\xff\xfe\xff\xff" + b"c" * 65533
+    frame = b"\xff\xc0\x00\x0b\x08\x00\x14\x00\x1e\x01\x01\x11\x00"
+    with open(f"{workdir}/late.jpg", "wb") as fh:
+        fh.write(b"\xff\xd8" + 5 * comment + frame + b"\xff\xda\x00\x02")
+    row = read_photo_metadata(spark, workdir).first()
+    assert (row.width, row.height) == (30, 20)
