@@ -148,7 +148,7 @@ BUCKET_COL = "_id_bucket"
 
 
 def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, fmt: str = "parquet",
-                    buckets: int = 64) -> None:
+                    buckets: int = 64, run: int = 0) -> None:
     """Merge a batch of feed rows (tagged with their table order) into the stored table.
 
     New ids are inserted and older versions replaced; a row is never replaced by an older
@@ -156,8 +156,13 @@ def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, fmt:
     The table is partitioned into ``buckets`` hash buckets of ``id``, and a merge rewrites
     only the buckets its batch touches, so small increments rewrite a small share of it.
     Keep ``buckets`` fixed for a table.
+
+    Between versions with the same ``updatedAt`` the one of the greater ``run`` wins, then
+    the later in table order. Number the runs upwards, and repeat a stopped run under its
+    own number.
     """
-    tagged = batch.withColumn(BUCKET_COL, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+    order = F.struct(F.lit(run).cast("long").alias("run"), F.col(f"{ORDER_COL}.file"), F.col(f"{ORDER_COL}.row"))
+    tagged = batch.withColumn(ORDER_COL, order).withColumn(BUCKET_COL, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
     merge_into(spark, tagged, table_path, ["id"], [F.col("updatedAt"), F.col(ORDER_COL)], fmt=fmt,
                partition_by=[BUCKET_COL])
 

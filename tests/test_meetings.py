@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators.versions import with_table_order
 from quarry.plans import meetings as M
+from quarry.sources import tables
 from quarry.sources.files import write_json
 from tests.compare import assert_same_rows
 
@@ -59,6 +60,39 @@ def test_upsert_in_two_runs_equals_latest(spark, duck, tables_dir, workdir):
     assert_same_rows(M.read_upserted(spark, path), duck, M.MEETINGS_UPSERT_SQL)
 
 
+def test_upsert_tie_goes_to_the_later_run(spark, workdir):
+    def batch(title, file):
+        return spark.sql(f"SELECT 'm1' AS id, TIMESTAMP '2024-01-01' AS updatedAt, '{title}' AS title, "
+                         f"named_struct('file', '{file}', 'row', 0L) AS _table_order")
+
+    path = f"{workdir}/ties"
+    M.upsert_meetings(spark, batch("first", "z"), path, run=1)
+    M.upsert_meetings(spark, batch("second", "a"), path, run=2)
+    M.upsert_meetings(spark, batch("first", "z"), path, run=1)    # a repeated run
+    assert [r.title for r in M.read_upserted(spark, path).collect()] == ["second"]
+
+
+def test_merge_survives_a_stop_while_the_table_is_replaced(spark, workdir, monkeypatch):
+    def merge(low, high, version):
+        rows = spark.range(low, high).selectExpr("id", "id % 3 AS part", f"{version} AS version")
+        tables.merge_into(spark, rows, path, ["id"], [F.col("version")], partition_by=["part"])
+
+    def stop(*_):
+        """One partition has lost its rows when the run ends."""
+        spark.range(0).selectExpr("id", "1 AS version").write.mode("overwrite").parquet(f"{path}/part=0")
+        raise KeyboardInterrupt
+
+    path = f"{workdir}/stopped"
+    merge(0, 30, 1)
+    with monkeypatch.context() as patch:
+        patch.setattr(tables, "_put_merge", stop)
+        with pytest.raises(KeyboardInterrupt):
+            merge(10, 40, 2)
+    merge(40, 41, 3)
+    found = {r.id: r.version for r in spark.read.parquet(path).collect()}
+    assert found == {i: 1 if i < 10 else 2 if i < 40 else 3 for i in range(41)}
+
+
 def test_validate_job_quarantines_and_counts_broken_lines(spark, workdir):
     path = f"{workdir}/feed"
     import os
