@@ -27,6 +27,27 @@ def clean_population(df: DataFrame, code_col: str, count_cols: Sequence[str],
     return sanitize_column_names(df.select(*cols))
 
 
+def department_meeting_rates(meetings: DataFrame, population: DataFrame) -> DataFrame:
+    """Distinct meetings per 100,000 inhabitants of every department that either table names.
+
+    Takes the cleaned tables of meetings and of population. Both shrink to a row per department before they are joined.
+    """
+    held = meetings.where(F.col("authorDept").isNotNull()).groupBy(F.col("authorDept").alias("department")).agg(
+        F.count_distinct("id").alias("meetings"))
+    people = population.where(F.col("Codedepartement").isNotNull()).groupBy(F.col("Codedepartement").alias("department")).agg(
+        F.sum("Populationmunicipale").cast("long").alias("population"))
+    return held.join(people, "department", "full").select(
+        "department", F.coalesce("meetings", F.lit(0)).cast("long").alias("meetings"), "population",
+        (F.try_divide(F.coalesce("meetings", F.lit(0)).cast("double"), "population") * 100000).alias("per_100k"))
+
+
+def department_meeting_rates_job(spark: SparkSession, meetings_path: str, population_path: str,
+                                 fmt: str = "parquet") -> DataFrame:
+    """The rates from the two tables that the ingestion jobs stored at these paths."""
+    return department_meeting_rates(read_stored_table(spark, meetings_path, fmt=fmt),
+                                    read_stored_table(spark, population_path, fmt=fmt))
+
+
 def clean_population_to_table(spark: SparkSession, csv_path: str, table_path: str, code_col: str,
                               count_cols: Sequence[str], drop: Sequence[str] = ("_c9",),
                               fmt: str = "parquet") -> DataFrame:

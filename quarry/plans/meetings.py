@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -147,30 +147,56 @@ def latest_versions(meetings: DataFrame, order_col: str = ORDER_COL) -> DataFram
 BUCKET_COL = "_id_bucket"
 
 
-def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, fmt: str = "parquet",
-                    buckets: int = 64, run: int = 0) -> None:
+def _in_buckets(batch: DataFrame, buckets: int, run: int) -> DataFrame:
+    """Put the run's number before the table order, and add the hash bucket of ``id``."""
+    order = F.struct(F.lit(run).cast("long").alias("run"), F.col(f"{ORDER_COL}.file"), F.col(f"{ORDER_COL}.row"))
+    return batch.withColumn(ORDER_COL, order).withColumn(BUCKET_COL, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
+
+
+def upsert_meetings(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int, fmt: str = "parquet",
+                    run: int = 0) -> None:
     """Merge a batch of feed rows (tagged with their table order) into the stored table.
 
     New ids are inserted and older versions replaced; a row is never replaced by an older
     one whatever the arrival order, and re-running a batch leaves the table unchanged.
     The table is partitioned into ``buckets`` hash buckets of ``id``, and a merge rewrites
     only the buckets its batch touches, so small increments rewrite a small share of it.
-    Keep ``buckets`` fixed for a table.
+    Choose ``buckets`` so that one fits a few tasks, and keep it fixed for a table.
 
     Between versions with the same ``updatedAt`` the one of the greater ``run`` wins, then
     the later in table order. Number the runs upwards, and repeat a stopped run under its
     own number.
     """
-    order = F.struct(F.lit(run).cast("long").alias("run"), F.col(f"{ORDER_COL}.file"), F.col(f"{ORDER_COL}.row"))
-    tagged = batch.withColumn(ORDER_COL, order).withColumn(BUCKET_COL, F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int"))
-    merge_into(spark, tagged, table_path, ["id"], [F.col("updatedAt"), F.col(ORDER_COL)], fmt=fmt,
-               partition_by=[BUCKET_COL])
+    merge_into(spark, _in_buckets(batch, buckets, run), table_path, ["id"], [F.col("updatedAt"), F.col(ORDER_COL)],
+               fmt=fmt, partition_by=[BUCKET_COL])
 
 
 def read_upserted(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
     return read_stored_table(spark, table_path, fmt=fmt).drop(ORDER_COL, BUCKET_COL)
 
 
+def add_to_history(spark: SparkSession, batch: DataFrame, table_path: str, buckets: int, fmt: str = "parquet",
+                   run: int = 0) -> None:
+    """Add the versions in a batch of feed rows (tagged with their table order) to the stored history.
+
+    A version is one (``id``, ``updatedAt``) pair; of rows that share it the last stands for it. A repeated batch adds
+    nothing. ``buckets`` and ``run`` are as for ``upsert_meetings``.
+    """
+    merge_into(spark, _in_buckets(batch, buckets, run), table_path, ["id", "updatedAt"], [F.col(ORDER_COL)], fmt=fmt,
+               partition_by=[BUCKET_COL])
+
+
+def read_history(spark: SparkSession, table_path: str, fmt: str = "parquet") -> DataFrame:
+    """Every stored version, with ``valid_to``, when the next one replaced it, and whether it is ``current``.
+
+    Both follow from the versions when the table is read, so a late older version takes its place by itself. A null
+    ``updatedAt`` is the oldest.
+    """
+    versions = Window.partitionBy("id").orderBy(F.col("updatedAt").asc_nulls_first())
+    stored = read_stored_table(spark, table_path, fmt=fmt).drop(ORDER_COL, BUCKET_COL)
+    return stored.withColumn("valid_to", F.lead("updatedAt").over(versions)).withColumn("current", F.col("valid_to").isNull())
+
+
 # ---------------------------------------------------------------- reports
 
 def approx_distinct_authors_per_department(meetings: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -401,6 +427,24 @@ def meetings_upsert_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     path = fresh_path(spark, "meetings-upsert")
     feed = with_table_order(_meetings(spark, tables_dir))
-    upsert_meetings(spark, feed, path)
-    upsert_meetings(spark, feed, path)
+    upsert_meetings(spark, feed, path, buckets=64)
+    upsert_meetings(spark, feed, path, buckets=64)
     return read_upserted(spark, path)
+
+
+MEETINGS_HISTORY_SQL = """
+SELECT id, authorId, authorType, authorZipCode, body, createdAt, enabled, endAt, fullAddress, lat, link,
+       lng, startAt, title, updatedAt, url, lead(updatedAt) OVER w AS valid_to, lead(updatedAt) OVER w IS NULL AS current
+FROM (SELECT *, row_number() OVER (PARTITION BY id, updatedAt ORDER BY pos DESC) AS rn
+      FROM (SELECT *, row_number() OVER () AS pos FROM meetings))
+WHERE rn = 1 WINDOW w AS (PARTITION BY id ORDER BY updatedAt NULLS FIRST)
+"""
+
+
+def meetings_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the whole feed's versions in a fresh table and read their history."""
+    from quarry.session import fresh_path
+
+    path = fresh_path(spark, "meetings-history")
+    add_to_history(spark, with_table_order(_meetings(spark, tables_dir)), path, buckets=64)
+    return read_history(spark, path)

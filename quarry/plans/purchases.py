@@ -7,10 +7,11 @@ shuffle and a handful of very large customers cost no more than the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.dates import utc_date
 from quarry.functions.numbers import exact_avg, exact_sum
 from quarry.functions.registry import capped_points_sum, floor_points_sum
 from quarry.functions.text import strip
@@ -154,6 +155,21 @@ def customer_names_to_table(spark: SparkSession, csv_path: str, target: str, *,
     return read_stored_table(spark, target, fmt=fmt)
 
 
+def customer_retention(purchases: DataFrame) -> DataFrame:
+    """Of the customers who first ordered in a month (UTC), how many order again in each later month.
+
+    A customer's rows shrink to a set of months before the shuffle, so a customer with very many orders costs
+    no more than any other.
+    """
+    active = purchases.where(F.col("ordered_at").isNotNull()).groupBy(*CUSTOMER).agg(
+        F.collect_set(F.trunc(utc_date(F.col("ordered_at")), "month")).alias("months"))
+    seen = active.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = seen.groupBy("cohort", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("customers"))
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    return counts.withColumn("cohort_size", size).withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
 def orc_roundtrip(spark: SparkSession, purchases: DataFrame, path: str) -> DataFrame:
     """Write order lines as ORC files to ``path`` and read them back."""
     write_orc(purchases, path)
@@ -186,6 +202,10 @@ def approx_revenue_quantiles_per_state_query(spark: SparkSession, tables_dir: st
     return approx_revenue_quantiles_per_state(read_table(spark, tables_dir, "purchases"))
 
 
+def customer_retention_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention(read_table(spark, tables_dir, "purchases"))
+
+
 def repartition_profile_query(spark: SparkSession, tables_dir: str, partitions: int = 4) -> DataFrame:
     _, report = repartition_profile(read_table(spark, tables_dir, "purchases"), partitions)
     return report
@@ -235,6 +255,18 @@ SELECT upper(trim(state)) AS state_code,
 FROM purchases GROUP BY upper(trim(state))
 """
 
+CUSTOMER_RETENTION_SQL = """
+WITH months AS (
+  SELECT DISTINCT firstName, lastName, state, date_trunc('month', timezone('UTC', ordered_at)) AS month FROM purchases),
+cohorts AS (SELECT month, MIN(month) OVER (PARTITION BY firstName, lastName, state) AS cohort FROM months),
+counts AS (
+  SELECT cohort, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since, COUNT(*) AS active
+  FROM cohorts GROUP BY ALL)
+SELECT CAST(cohort AS DATE) AS cohort, months_since, active AS customers, cohort_size,
+       active / cohort_size AS retention
+FROM counts JOIN (SELECT cohort, active AS cohort_size FROM counts WHERE months_since = 0) USING (cohort)
+"""
+
 REPARTITION_PROFILE_SQL = """
 SELECT CAST(4 AS INTEGER) AS partitions, CAST(COUNT(*) AS BIGINT) AS total FROM purchases
 """

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators.nested import expand_struct
+from quarry.operators.relational import with_running_sum
 from quarry.sources.files import read_avro, read_json, write_avro
 from quarry.sources.tables import read_table
 
@@ -61,6 +62,20 @@ def shipment_totals_per_supplier(shipments: DataFrame) -> DataFrame:
     )
 
 
+def title_sales_curve(shipments: DataFrame) -> DataFrame:
+    """All titles by copies shipped, largest first, with the running share of the total.
+
+    It shows how few titles carry the trade. Books without a title or a quantity count nowhere.
+    """
+    books = shipments.select(F.explode("books").alias("book")).select("book.title", "book.qty")
+    titles = books.where(F.col("title").isNotNull() & F.col("qty").isNotNull()).groupBy("title").agg(
+        F.sum("qty").cast("long").alias("quantity"))
+    ranked = with_running_sum(titles, [F.col("quantity").desc(), F.col("title").asc()], "quantity", "position",
+                              "running_quantity", "total")
+    return ranked.select("title", "quantity", "position", "running_quantity",
+                         F.try_divide(F.col("running_quantity").cast("double"), F.col("total")).alias("running_share"))
+
+
 def avro_roundtrip(spark: SparkSession, shipments: DataFrame, path: str) -> DataFrame:
     """Write shipment documents as Avro container files to ``path`` and read them back."""
     write_avro(shipments, path)
@@ -73,6 +88,10 @@ def shipment_totals_per_supplier_query(spark: SparkSession, tables_dir: str) ->
     return shipment_totals_per_supplier(read_table(spark, tables_dir, "shipments"))
 
 
+def title_sales_curve_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return title_sales_curve(read_table(spark, tables_dir, "shipments"))
+
+
 def avro_roundtrip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     from quarry.session import fresh_path
 
@@ -100,4 +119,14 @@ SELECT supplier_name, CAST(COUNT(*) AS BIGINT) AS shipments,
 FROM s GROUP BY supplier_name
 """
 
+TITLE_SALES_CURVE_SQL = """
+WITH t AS (
+  SELECT book.title AS title, CAST(SUM(book.qty) AS BIGINT) AS quantity
+  FROM (SELECT unnest(books) AS book FROM shipments)
+  WHERE book.title IS NOT NULL AND book.qty IS NOT NULL GROUP BY book.title)
+SELECT title, quantity, row_number() OVER w AS position, CAST(SUM(quantity) OVER w AS BIGINT) AS running_quantity,
+       SUM(quantity) OVER w / nullif(SUM(quantity) OVER (), 0) AS running_share
+FROM t WINDOW w AS (ORDER BY quantity DESC, title ROWS UNBOUNDED PRECEDING)
+"""
+
 AVRO_ROUNDTRIP_SQL = "SELECT * FROM shipments"

@@ -54,21 +54,29 @@ def test_upsert_in_two_runs_equals_latest(spark, duck, tables_dir, workdir):
     path = f"{workdir}/upsert"
     later = src.where(F.col("_table_order.row") >= 1500)
     earlier = src.where(F.col("_table_order.row") < 1500)
-    M.upsert_meetings(spark, later, path)      # arrives out of order
-    M.upsert_meetings(spark, earlier, path)
-    M.upsert_meetings(spark, later, path)      # a rerun changes nothing
+    M.upsert_meetings(spark, later, path, buckets=8)      # arrives out of order
+    M.upsert_meetings(spark, earlier, path, buckets=8)
+    M.upsert_meetings(spark, later, path, buckets=8)      # a rerun changes nothing
     assert_same_rows(M.read_upserted(spark, path), duck, M.MEETINGS_UPSERT_SQL)
 
 
+def test_history_in_several_runs_equals_one(spark, duck, tables_dir, workdir):
+    src = with_table_order(spark.read.parquet(f"{tables_dir}/meetings.parquet"))
+    path = f"{workdir}/history"
+    for part in (src.where("_table_order.row >= 1500"), src.where("_table_order.row < 1500"), src):  # late rows, a rerun
+        M.add_to_history(spark, part, path, buckets=8)
+    assert_same_rows(M.read_history(spark, path), duck, M.MEETINGS_HISTORY_SQL)
+
+
 def test_upsert_tie_goes_to_the_later_run(spark, workdir):
     def batch(title, file):
         return spark.sql(f"SELECT 'm1' AS id, TIMESTAMP '2024-01-01' AS updatedAt, '{title}' AS title, "
                          f"named_struct('file', '{file}', 'row', 0L) AS _table_order")
 
     path = f"{workdir}/ties"
-    M.upsert_meetings(spark, batch("first", "z"), path, run=1)
-    M.upsert_meetings(spark, batch("second", "a"), path, run=2)
-    M.upsert_meetings(spark, batch("first", "z"), path, run=1)    # a repeated run
+    M.upsert_meetings(spark, batch("first", "z"), path, buckets=8, run=1)
+    M.upsert_meetings(spark, batch("second", "a"), path, buckets=8, run=2)
+    M.upsert_meetings(spark, batch("first", "z"), path, buckets=8, run=1)    # a repeated run
     assert [r.title for r in M.read_upserted(spark, path).collect()] == ["second"]
 
 

@@ -22,6 +22,8 @@ CASES = [
     (P.points_floor_aggregate_query, P.POINTS_FLOOR_AGGREGATE_SQL),
     (P.top_customers_by_revenue_query, P.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (P.purchases_state_totals_query, P.PURCHASES_STATE_TOTALS_SQL),
+    (P.customer_retention_query, P.CUSTOMER_RETENTION_SQL),
+    (M.meetings_history_query, M.MEETINGS_HISTORY_SQL),
     (M.title_keyword_match_query, M.TITLE_KEYWORD_MATCH_SQL),
     (M.meetings_geocoded_rate_query, M.MEETINGS_GEOCODED_RATE_SQL),
     (M.epoch_timestamps_query, M.EPOCH_TIMESTAMPS_SQL),
@@ -49,6 +51,7 @@ CASES = [
     (A.attendance_balance_check_query, A.ATTENDANCE_BALANCE_CHECK_SQL),
     (A.absenteeism_ranking_query, A.ABSENTEEISM_RANKING_SQL),
     (S.shipment_totals_per_supplier_query, S.SHIPMENT_TOTALS_PER_SUPPLIER_SQL),
+    (S.title_sales_curve_query, S.TITLE_SALES_CURVE_SQL),
     (L.libraries_open_at_query, L.LIBRARIES_OPEN_AT_SQL),
     (L.library_open_counts_query, L.LIBRARY_OPEN_COUNTS_SQL),
     (R.restaurant_fact_sheets_query, R.RESTAURANT_FACT_SHEETS_SQL),

@@ -14,6 +14,7 @@ QUERIES = [
     (P.points_floor_aggregate_query, P.POINTS_FLOOR_AGGREGATE_SQL),
     (P.top_customers_by_revenue_query, P.TOP_CUSTOMERS_BY_REVENUE_SQL),
     (P.purchases_state_totals_query, P.PURCHASES_STATE_TOTALS_SQL),
+    (P.customer_retention_query, P.CUSTOMER_RETENTION_SQL),
     (P.repartition_profile_query, P.REPARTITION_PROFILE_SQL),
 ]
 
