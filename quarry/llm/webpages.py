@@ -37,8 +37,10 @@ BESIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "complementary", "contentinfo", "search", "alert", "disclaimer"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
-#: Pages that must agree on a text before it counts as part of the template.
+#: Pages with a slot that must agree on its text before it counts as part of the template.
 AGREE = 20
+#: Different texts that a slot counts at least; slots that repeat within a page count four times as many as they have repeats.
+COUNTED = 16
 
 
 @dataclass
@@ -108,44 +110,73 @@ def parse(page: str) -> Node:
     return root
 
 
-def blocks(node: Node, path: int = 0) -> Iterator[tuple[Node, int, str, float]]:
-    """(element, hash of its path, text, share of link text) of every text block, in page order."""
+def mark(part: list) -> str:
+    """Checksum of a run of text, by which pages compare it; empty for white space."""
+    raw = "".join(t for t, _ in part).strip()
+    return str(zlib.crc32(raw.encode())) if raw else ""
+
+
+def blocks(node: Node, path: int = 0) -> Iterator[tuple[Node, int, str, float, str]]:
+    """(element, hash of its path, text, share of link text, checksum) of every text block, in page order."""
     path = zlib.crc32(node.label.encode(), path)
     for part in node.parts:
         if isinstance(part, Node):
             yield from blocks(part, path)
         elif part and (text := " ".join(html.unescape("".join(t for t, _ in part)).split())):
-            yield node, path, text, sum(len(t) for t, a in part if a) / sum(len(t) for t, _ in part)
+            yield node, path, text, sum(len(t) for t, a in part if a) / sum(len(t) for t, _ in part), mark(part)
 
 
 def outline(node: Node) -> list:
-    """What wrappers keep of an element: [label, pages, text hash or 0 if it varies, characters, of links, children].
+    """What wrappers keep of an element: [label, pages, texts, characters, of links, children, runs of text].
 
-    Neighbours with the same label are one repeated slot.
+    Texts are the frequent ones: by checksum, the pages that have it and its characters. Neighbours with the same label are
+    one repeated slot.
     """
-    text, chars, links, kids = 0, 0, 0, []
+    texts, chars, links, kids, runs = {}, 0, 0, [], 0
     for part in node.parts:
         if isinstance(part, Node):
             kid = outline(part)
             if kids and kids[-1][0] == kid[0]:
-                kids[-1] = merge(kids[-1], kid)
-                kids[-1][1] = 1
+                kids[-1] = merge(kids[-1], kid, within=True)
             else:
                 kids.append(kid)
         elif part:
-            raw = "".join(t for t, _ in part).strip()
-            text = zlib.crc32(raw.encode(), text) if raw else text
-            chars += len(raw)
+            size = len("".join(t for t, _ in part).strip())
+            if size:
+                texts[mark(part)] = [1, size]
+                runs += 1
+            chars += size
             links += sum(len(t) for t, a in part if a)
-    return [node.label, 1, text, chars, links, kids]
+    return [node.label, 1, texts, chars, links, kids, runs]
+
+
+def count_texts(a: dict, b: dict, most: int, within: bool) -> dict:
+    """Add the counts ``b`` to ``a``; within a page a text counts once.
+
+    Of over twice ``most`` texts the frequent ones stay, less the count of the first that goes. So no count is too
+    high, and none is too low by more than all counts divided by ``most``.
+    """
+    for text, (pages, size) in b.items():
+        if text not in a:
+            a[text] = [pages, size]
+        elif not within:
+            a[text][0] += pages
+    if not within and len(a) > 2 * most:
+        least = sorted((n for n, _ in a.values()), reverse=True)[most]
+        a = {text: [n - least, size] for text, (n, size) in a.items() if n > least}
+    return a
 
 
-def merge(a: list, b: list) -> list:
-    """Align two outlines by simple tree matching: children match in order, equal labels only, as many as possible."""
-    text = a[2] if a[2] == b[2] or not b[3] else b[2] if not a[3] else 0
+def merge(a: list, b: list, within: bool = False) -> list:
+    """Align two outlines by simple tree matching: children match in order, equal labels only, as many as possible.
+
+    ``within``: both are parts of one page. The result takes over the parts of ``a``.
+    """
+    pages, runs = 1 if within else a[1] + b[1], a[6] + b[6]
+    texts = count_texts(a[2], b[2], max(COUNTED, 4 * runs // pages), within)
     left, right = a[5], b[5]
     if [k[0] for k in left] == [k[0] for k in right]:
-        kids = [merge(x, y) for x, y in zip(left, right)]
+        kids = [merge(x, y, within) for x, y in zip(left, right)]
     else:
         best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
         for i in range(len(left) - 1, -1, -1):
@@ -155,7 +186,7 @@ def merge(a: list, b: list) -> list:
         kids = []
         while i < len(left) or j < len(right):
             if i < len(left) and j < len(right) and left[i][0] == right[j][0] and best[i][j] == 1 + best[i + 1][j + 1]:
-                kids.append(merge(left[i], right[j]))
+                kids.append(merge(left[i], right[j], within))
                 i, j = i + 1, j + 1
             elif j == len(right) or i < len(left) and best[i][j] == best[i + 1][j]:
                 kids.append(left[i])
@@ -163,36 +194,54 @@ def merge(a: list, b: list) -> list:
             else:
                 kids.append(right[j])
                 j += 1
-    return [a[0], a[1] + b[1], text, a[3] + b[3], a[4] + b[4], kids]
+    return [a[0], pages, texts, a[3] + b[3], a[4] + b[4], kids, runs]
+
 
+def agreed(slot: list) -> dict[str, str]:
+    """Texts that all pages with a slot have in common."""
+    return {text: "template" for text, (n, _) in slot[2].items() if n >= max(AGREE, slot[1])}
 
-def varying(wrapper: list) -> int:
+
+def varying(slot: list) -> int:
     """Characters of text that differs between pages, in a node and below it."""
-    return (0 if wrapper[2] else wrapper[3]) + sum(map(varying, wrapper[5]))
+    same = sum(slot[2][text][0] * slot[2][text][1] for text in agreed(slot))
+    return max(0, slot[3] - same) + sum(varying(kid) for kid in slot[5])
 
 
-def slots(wrapper: list, path: int = 0) -> Iterator[tuple[int, str]]:
-    """Slots of a wrapper that hold no content, by path hash: ``template`` (same text everywhere) or ``links``.
+def slots(wrapper: list) -> dict[tuple[int, str], str]:
+    """What holds no content: texts by path hash and checksum, as ``agreed`` names them, and paths of ``links`` without one.
 
-    A text is template only beside larger slots whose text varies, so pages that are copies keep theirs.
+    A text is template only beside larger slots whose text varies, so pages that are copies keep theirs. A path is
+    one of links only if all slots that have it are.
     """
-    path = zlib.crc32(wrapper[0].encode(), path)
-    content = sum(map(varying, wrapper[5]))
-    for kid in wrapper[5]:
-        below = zlib.crc32(kid[0].encode(), path)
-        if kid[2] and kid[1] >= AGREE and kid[3] < content and kid[0].split(".")[0] not in HEADINGS:
-            yield below, "template"
-        elif kid[1] >= AGREE and kid[4] > 0.8 * kid[3] > 0:
-            yield below, "links"
-        yield from slots(kid, path)
-
-
-def main_text(page: str, without: dict[int, str]) -> str:
-    """The article's blocks, joined by empty lines. ``without``: the host's slots that hold no content."""
+    found, other = {}, set()
+
+    def walk(node: list, path: int) -> None:
+        path = zlib.crc32(node[0].encode(), path)
+        content = sum(varying(kid) for kid in node[5])
+        for kid in node[5]:
+            below = zlib.crc32(kid[0].encode(), path)
+            if kid[0].split(".")[0] not in HEADINGS:
+                found.update({(below, text): kind for text, kind in agreed(kid).items()
+                              if kid[2][text][0] * kid[2][text][1] < content})
+            if kid[1] >= AGREE and kid[4] > 0.8 * kid[3] > 0:
+                found[below, ""] = "links"
+            elif kid[3]:
+                other.add((below, ""))
+            walk(kid, path)
+
+    walk(wrapper, 0)
+    return {key: kind for key, kind in found.items() if key not in other}
+
+
+def main_text(page: str, without: dict[tuple[int, str], str]) -> str:
+    """The article's blocks, joined by empty lines. ``without``: what holds no content on the host, from ``slots``."""
     found = [b for b in blocks(parse(page)) if not b[0].beside]
     if any(b[0].main for b in found):
-        return "\n\n".join(t for n, path, t, _ in found if n.main and without.get(path) != "template")
-    return "\n\n".join(t for n, path, t, links in found if path not in without and (links < 0.8 or n.tag in HEADINGS))
+        found = [b for b in found if b[0].main]
+    else:
+        found = [b for b in found if (b[1], "") not in without and (b[3] < 0.8 or b[0].tag in HEADINGS)]
+    return "\n\n".join(text for _, path, text, _, checksum in found if (path, checksum) not in without)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -226,8 +275,8 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                       ) -> DataFrame:
     """The columns ``keep`` and ``text``, the main text, of every page.
 
-    The pages of a host are aligned by simple tree matching to one wrapper. Nodes whose text is the same on all of them
-    are template and go, and so do slots that hold only links; elements that are marked as menus, headers, footers,
+    The pages of a host are aligned by simple tree matching to one wrapper. Texts that all of them have
+    in the same place are template and go, and so do slots that hold only links; elements that are marked as menus, headers, footers,
     sidebars, notices, adverts, forms or comments go on any page. If a page has an ``article`` or ``main`` element, only
     what lies in it counts. Null and empty pages give an empty text; pages without a valid URL share one wrapper;
     rows that repeat are extracted alike; an empty table gives an empty result.
@@ -238,7 +287,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
 
     @F.pandas_udf("string")
     def extract(htmls: pd.Series, known: pd.Series) -> pd.Series:
-        ready = {w: dict(slots(json.loads(w))) for w in known.dropna().unique()}
+        ready = {w: slots(json.loads(w)) for w in known.dropna().unique()}
         return pd.Series([main_text(h, ready.get(w, {})) for h, w in zip(htmls, known)], dtype=object)
 
     named = pages.select(*[F.col(c).alias(f"keep_{i}") for i, c in enumerate(keep)], page.alias("html"), host.alias("at"))

@@ -52,3 +52,10 @@ def test_text_that_all_pages_of_a_host_share_is_template(spark):
     assert all("rights" not in found[i] and found[i].startswith(f"Story word{i}") for i in range(30))
     assert (found[100], found[101], found[102]) == ("", "All rights reserved", "")
     assert extract_main_text(table.limit(0)).count() == 0
+
+
+def test_constant_paragraphs_leave_the_story_beside_them(spark):
+    page = "<article><h1>Title {0}</h1><p>{1}<hr><p>Thanks for reading</article>"
+    rows = [(i, "https://a.example/p", page.format(i, f"story{i} " * 9)) for i in range(30)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\n" + " ".join([f"story{i}"] * 9) for i in range(30)}
