@@ -37,8 +37,10 @@ BESIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "complementary", "contentinfo", "search", "alert", "disclaimer"}
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
-#: Pages with a slot that must agree on its text before it counts as part of the template.
+#: Pages with a slot that must agree on its text, up to a tenth of them, before it counts as part of the template.
 AGREE = 20
+#: Pages that must share a text, if these are most pages of the host.
+FEW = 3
 #: Different texts that a slot counts at least; slots that repeat within a page count four times as many as they have repeats.
 COUNTED = 16
 
@@ -197,15 +199,16 @@ def merge(a: list, b: list, within: bool = False) -> list:
     return [a[0], pages, texts, a[3] + b[3], a[4] + b[4], kids, runs]
 
 
-def agreed(slot: list) -> dict[str, str]:
-    """Texts that all pages with a slot have in common."""
-    return {text: "template" for text, (n, _) in slot[2].items() if n >= max(AGREE, slot[1])}
+def agreed(slot: list, pages: int) -> dict[str, str]:
+    """Texts that the pages with a slot have in common (``template``) or most of all ``pages`` (``shared``)."""
+    return {text: "template" if n >= max(AGREE, 0.9 * slot[1]) else "shared" for text, (n, _) in slot[2].items()
+            if n >= max(AGREE, 0.9 * slot[1]) or n >= FEW and 2 * n > pages}
 
 
-def varying(slot: list) -> int:
+def varying(slot: list, pages: int) -> int:
     """Characters of text that differs between pages, in a node and below it."""
-    same = sum(slot[2][text][0] * slot[2][text][1] for text in agreed(slot))
-    return max(0, slot[3] - same) + sum(varying(kid) for kid in slot[5])
+    same = sum(slot[2][text][0] * slot[2][text][1] for text in agreed(slot, pages))
+    return max(0, slot[3] - same) + sum(varying(kid, pages) for kid in slot[5])
 
 
 def slots(wrapper: list) -> dict[tuple[int, str], str]:
@@ -218,11 +221,11 @@ def slots(wrapper: list) -> dict[tuple[int, str], str]:
 
     def walk(node: list, path: int) -> None:
         path = zlib.crc32(node[0].encode(), path)
-        content = sum(varying(kid) for kid in node[5])
+        content = sum(varying(kid, wrapper[1]) for kid in node[5])
         for kid in node[5]:
             below = zlib.crc32(kid[0].encode(), path)
             if kid[0].split(".")[0] not in HEADINGS:
-                found.update({(below, text): kind for text, kind in agreed(kid).items()
+                found.update({(below, text): kind for text, kind in agreed(kid, wrapper[1]).items()
                               if kid[2][text][0] * kid[2][text][1] < content})
             if kid[1] >= AGREE and kid[4] > 0.8 * kid[3] > 0:
                 found[below, ""] = "links"
@@ -235,13 +238,19 @@ def slots(wrapper: list) -> dict[tuple[int, str], str]:
 
 
 def main_text(page: str, without: dict[tuple[int, str], str]) -> str:
-    """The article's blocks, joined by empty lines. ``without``: what holds no content on the host, from ``slots``."""
+    """The article's blocks, joined by empty lines. ``without``: what holds no content on the host, from ``slots``.
+
+    Texts that only most pages share stay where they are the larger part, as on copies of one article.
+    """
     found = [b for b in blocks(parse(page)) if not b[0].beside]
     if any(b[0].main for b in found):
         found = [b for b in found if b[0].main]
     else:
         found = [b for b in found if (b[1], "") not in without and (b[3] < 0.8 or b[0].tag in HEADINGS)]
-    return "\n\n".join(text for _, path, text, _, checksum in found if (path, checksum) not in without)
+    known = [(text, without.get((path, checksum))) for _, path, text, _, checksum in found]
+    sizes = {kind: sum(len(text) for text, k in known if k == kind) for kind in ("shared", None)}
+    gone = {"template", "shared"} if sizes["shared"] < sizes[None] else {"template"}
+    return "\n\n".join(text for text, kind in known if kind not in gone)
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
@@ -275,7 +284,7 @@ def extract_main_text(pages: DataFrame, url_col: str = "url", html_col: str = "h
                       ) -> DataFrame:
     """The columns ``keep`` and ``text``, the main text, of every page.
 
-    The pages of a host are aligned by simple tree matching to one wrapper. Texts that all of them have
+    The pages of a host are aligned by simple tree matching to one wrapper. Texts that most of them have
     in the same place are template and go, and so do slots that hold only links; elements that are marked as menus, headers, footers,
     sidebars, notices, adverts, forms or comments go on any page. If a page has an ``article`` or ``main`` element, only
     what lies in it counts. Null and empty pages give an empty text; pages without a valid URL share one wrapper;

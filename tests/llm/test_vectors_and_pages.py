@@ -59,3 +59,16 @@ def test_constant_paragraphs_leave_the_story_beside_them(spark):
     rows = [(i, "https://a.example/p", page.format(i, f"story{i} " * 9)) for i in range(30)]
     found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
     assert {r.page_id: r.text for r in found} == {i: f"Title {i}\n\n" + " ".join([f"story{i}"] * 9) for i in range(30)}
+
+
+def test_notices_go_on_small_hosts_and_if_a_page_deviates(spark):
+    page = "<body><div><p>{0}</p></div><div class=x>{1}</div></body>"
+    rows = [(i, f"https://{'small' if i < 5 else 'large'}.example/p", page.format(
+        f"word{i} " * 9, "Closed today" if i in (4, 44) else "All rights reserved")) for i in range(45)]
+    rows += [(100 + i, "https://copies.example/p", page.format("one story " * 9, "All rights reserved")) for i in range(8)]
+    rows += [(110 + i, "https://copies.example/p", page.format(f"other{i} " * 40, "All rights reserved")) for i in range(5)]
+    found = {r.page_id: r.text for r in extract_main_text(
+        spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [i for i in range(45) if "rights" in found[i] or f"word{i}" not in found[i]] == []
+    assert "Closed" in found[4] and "Closed" in found[44]
+    assert all("one story" in found[100 + i] for i in range(8))
