@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,6 +14,18 @@ from quarry.llm.common import components, stored
 
 #: Vectors whose pairwise products are computed at once.
 BLOCK = 1024
+#: Passes that are made at least.
+PASSES = 16
+
+
+def passes_for(count: int, cosine: float, window: int, recall: float) -> int:
+    """Passes after which a pair at ``cosine`` among ``count`` evenly spread vectors has met with probability ``recall``.
+
+    The pair meets in a pass if its first sign hashes agree, as many as cut the vectors down to a window.
+    """
+    agree = 1 - math.acos(max(-1.0, min(1.0, cosine))) / math.pi
+    meet = agree ** math.log2(max(1.0, count / window))
+    return PASSES if meet >= 1 else max(PASSES, math.ceil(math.log(1 - recall) / math.log1p(-meet)))
 
 
 def sort_keys(vectors: np.ndarray, passes: int, seed: int) -> np.ndarray:
@@ -50,7 +63,11 @@ def window_links(vectors: np.ndarray, ids: np.ndarray, fresh: int, window: int,
 
 
 def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
-    """Sort by each pass's key and compare neighbours: links (``a``, ``b``) that join what was found alike."""
+    """Sort by each pass's key and compare neighbours: links (``a``, ``b``) that join what was found alike.
+
+    Each task also returns the first and last ``window`` rows of its range. Those of all ranges of a pass, in order, hold
+    the neighbours that lie in different ranges.
+    """
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -62,20 +79,40 @@ def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, see
                                         "embedding": rows["embedding"]})
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tail = None
+        tail, begun, seen = None, None, 0
         for batch in batches:
             for number, rows in batch.groupby("pass", sort=True):
-                found, ids = unit(np.stack(rows["embedding"].to_list())), rows["first"].to_numpy()
+                found, ids, keys = unit(np.stack(rows["embedding"].to_list())), rows["first"].to_numpy(), rows["key"].to_numpy()
+                begun = number if begun is None else begun
+                if number == begun and seen < window:
+                    yield edge(number, found[:window - seen], ids[:window - seen], keys[:window - seen])
+                    seen += len(ids)
                 fresh = 0
                 if tail and tail[0] == number:
-                    found, ids, fresh = np.concatenate((tail[1], found)), np.concatenate((tail[2], ids)), len(tail[2])
-                yield pd.DataFrame(window_links(found, ids, fresh, window, cosine), columns=["a", "b"], dtype="int64")
-                tail = (number, found[-window:], ids[-window:])
+                    fresh = len(tail[2])
+                    found, ids, keys = (np.concatenate(x) for x in zip(tail[1:], (found, ids, keys)))
+                yield links(found, ids, fresh)
+                tail = (number, found[-window:], ids[-window:], keys[-window:])
+        if tail:
+            yield edge(*tail)
+
+    def edge(number: int, found: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"a": ids, "b": ids, "pass": number, "key": keys, "embedding": list(found)})
+
+    def links(found: np.ndarray, ids: np.ndarray, fresh: int) -> pd.DataFrame:
+        pairs = pd.DataFrame(window_links(found, ids, fresh, window, cosine), columns=["a", "b"], dtype="int64")
+        return pairs.assign(**{"pass": -1, "key": 0, "embedding": None})
+
+    def join_edges(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.drop_duplicates("a").sort_values(["key", "a"])
+        return links(np.stack(rows["embedding"].to_list()), rows["a"].to_numpy(), 0)[["a", "b"]]
 
     projected = stored(vectors.select("first", "embedding").mapInPandas(
         project, "pass long, key long, first long, embedding array<float>"))
-    return projected.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "first").mapInPandas(
-        compare, "a long, b long")
+    found = stored(projected.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "first").mapInPandas(
+        compare, "a long, b long, pass long, key long, embedding array<double>"))
+    return found.where("pass < 0").select("a", "b").unionByName(
+        found.where("pass >= 0").groupBy("pass").applyInPandas(join_edges, "a long, b long"))
 
 
 def _count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -122,14 +159,15 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
         count, "first long, links long").groupBy("first").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, passes: int = 16, window: int = 128, seed: int = 11,
-                           id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, passes: int | None = None, window: int = 128, seed: int = 11,
+                           id_col: str = "vec_id", vector_col: str = "embedding", recall: float = 0.99) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 
     Equal vectors are first made one. In each of ``passes`` passes the vectors are sorted by concatenated random sign hashes,
     where similar ones come close, and each is compared with the ``window`` before it; pairs at ``cosine``
     or more link. Links of all passes make components. Within each component all links are then counted exactly,
-    including those between vectors that no window held together. Raise ``passes`` for higher recall on more vectors.
+    including those between vectors that no window held together. Unless given, ``passes`` grows with the number of
+    vectors, so that a pair at ``cosine`` is found with probability ``recall`` if the vectors are evenly spread.
 
     Ids are integers. Vectors that are null, empty, zero or hold null or non-finite numbers link with nothing, and vectors of
     different lengths do not link. Rows that repeat an id count as vectors of their own. An empty table gives an empty result.
@@ -139,6 +177,7 @@ def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, passes: int =
                       AND exists(vector, x -> x != 0)""")
     vectors = stored(own.where(sound & F.col("id").isNotNull()).groupBy(F.col("vector").alias("embedding")).agg(
         F.min("id").alias("first"), F.count(F.lit(1)).alias("copies")))
+    passes = passes or passes_for(vectors.count(), cosine, window, recall)
     groups = components(_find_links(vectors, cosine, passes, window, seed))
     members = stored(vectors.join(groups, F.col("first") == F.col("node")).select(
         "component", "first", "copies", "embedding"))

@@ -3,7 +3,7 @@
 import numpy as np
 
 from quarry.llm.common import components
-from quarry.llm.embeddings import near_duplicate_vectors
+from quarry.llm.embeddings import near_duplicate_vectors, passes_for
 from quarry.llm.webpages import extract_main_text, main_text
 
 
@@ -34,6 +34,25 @@ def test_vectors_match_comparing_all_pairs(spark):
     assert near_duplicate_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
 
 
+def test_neighbours_in_different_ranges_are_compared(spark):
+    rng = np.random.default_rng(6)
+    centres = rng.standard_normal((400, 16))
+    vectors = np.concatenate([centres, centres + 0.2 * rng.standard_normal((400, 16))]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        found = {r.vec_id: r.n_links for r in near_duplicate_vectors(table, passes=1, window=800).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    assert [found[i] for i in range(800)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
+
+
+def test_passes_grow_with_the_vectors():
+    assert passes_for(0, 0.9, 128, 0.99) == passes_for(1000, 0.9, 128, 0.99) == 16
+    assert 35 < passes_for(3_000_000, 0.9, 128, 0.99) < 50 < passes_for(100_000_000, 0.9, 128, 0.99)
+
+
 def test_parts_beside_the_article_go():
     page = """<html><head><title>t</title><style>p{}</style></head><body><header>Site</header><nav><a href=/>Home</a></nav>
       <div class="cookie-notice">We use cookies</div><article><header><h1>A &amp; B</h1></header><p>One<b> two</b>
