@@ -80,7 +80,7 @@ def route(patterns: Sequence[tuple[tuple[int, ...], int]], targets: Sequence[flo
 
 def mix_documents(docs: DataFrame, sources: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5,
                   repeats: int = 2, seed: int = 17, id_col: str = "doc_id", text_col: str = "text",
-                  ) -> tuple[DataFrame, DataFrame]:
+                  keep: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Choose how often the mix reads each document; returns the choices and the sources.
 
     ``sources`` is an array column: all sources that a document belongs to, null being a source too.
@@ -90,13 +90,13 @@ def mix_documents(docs: DataFrame, sources: Column, weights: Sequence[float] = (
     the documents of a pattern are read in a seeded order until it has given them. The driver holds
     one row per pattern, never one per document.
 
-    Choices: the id, ``sources``, ``size`` in words, ``copies`` and ``taken`` = copies x size. Sources: ``source``,
+    Choices: the id, the columns ``keep``, ``sources``, ``size`` in words, ``copies`` and ``taken`` = copies x size. Sources: ``source``,
     ``source_size``, ``target``. A null or empty text has size 0; rows that repeat an id are chosen each on their own
     place in the order; documents with an empty array are never taken; an empty table gives two empty tables.
     """
     spark = docs.sparkSession
     own = F.sort_array(F.array_distinct(sources))
-    sized = stored(docs.select(F.col(id_col), own.alias("sources"),
+    sized = stored(docs.select(F.col(id_col), *keep, own.alias("sources"),
                                F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
                                F.xxhash64(own).alias("pattern")))
     found = sized.groupBy("pattern").agg(F.first("sources").alias("sources"), F.sum("size").alias("words")).collect()
@@ -114,5 +114,5 @@ def mix_documents(docs: DataFrame, sources: Column, weights: Sequence[float] = (
     ordered = running_total(sized, "pattern", F.xxhash64(F.col(id_col), F.lit(seed)), F.col("size"), "before")
     copies = F.col("passes") + (2 * F.col("before") + F.col("size") < 2 * F.col("rest")).cast("long")
     choices = (ordered.join(plan, F.col("pattern") == F.col("plan")).withColumn("copies", copies)
-               .select(F.col(id_col), "sources", "size", "copies", (F.col("copies") * F.col("size")).alias("taken")))
+               .select(F.col(id_col), *keep, "sources", "size", "copies", (F.col("copies") * F.col("size")).alias("taken")))
     return choices, spark.createDataFrame(list(zip(names, sizes, targets)), "source string, source_size long, target double")
