@@ -10,6 +10,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.schedule import SCHEDULE_PATTERN
+from quarry.functions.text import BLANKS
 
 # 64-bit sum of an array of values; null when any value is null.
 ROW_SUM_SQL = """
@@ -32,7 +33,7 @@ CREATE OR REPLACE TEMPORARY FUNCTION is_open(
   at TIMESTAMP)
 RETURNS BOOLEAN
 RETURN CASE
-  WHEN lower(trim(get(array(mon, tue, wed, thu, fri, sat, sun), weekday(at)))) = 'closed' THEN false
+  WHEN lower(btrim(get(array(mon, tue, wed, thu, fri, sat, sun), weekday(at)), '{BLANKS}')) = 'closed' THEN false
   WHEN get(array(mon, tue, wed, thu, fri, sat, sun), weekday(at)) RLIKE '{SCHEDULE_PATTERN}' THEN
     exists(
       split(get(array(mon, tue, wed, thu, fri, sat, sun), weekday(at)), ' and '),

@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # An optional sign, digits with an optional fraction, or a bare fraction; no exponent.
 DECIMAL_TEXT = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+# White space that is removed from the ends of a text.
+BLANKS = " \t\n\x0b\f\r\u00a0"
 
 
 def _col(c: Column | str) -> Column:
@@ -21,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Text without white space of any kind at its ends."""
-    return F.btrim(_col(c), F.lit(" \t\n\x0b\f\r\u00a0"))
+    return F.btrim(_col(c), F.lit(BLANKS))
 
 
 def parse_int(c: Column | str, type_name: str = "int") -> Column:

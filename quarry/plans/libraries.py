@@ -96,7 +96,7 @@ x AS (
          hour(p.probe) * 3600 + minute(p.probe) * 60 + second(p.probe) AS t
   FROM libraries l CROSS JOIN probes p)
 SELECT CAST(library_id AS BIGINT) AS library_id, Name, probe,
-       CASE WHEN lower(trim(h)) = 'closed' THEN false
+       CASE WHEN lower(trim(h, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) = 'closed' THEN false
             WHEN regexp_full_match(h, '[0-9]{2}:[0-9]{2}-[0-9]{2}:[0-9]{2}( and [0-9]{2}:[0-9]{2}-[0-9]{2}:[0-9]{2})*')
             THEN len(list_filter(string_split(h, ' and '),
                    lambda r: CAST(substr(r, 1, 2) AS INTEGER) * 3600 + CAST(substr(r, 4, 2) AS INTEGER) * 60 <= t

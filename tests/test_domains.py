@@ -45,14 +45,15 @@ def test_is_open_fixtures(spark):
             ("09:45-16:30", "2019-03-11 16:30:00"), ("CLOSED", "2019-03-11 10:00:00"),
             (None, "2019-03-11 10:00:00"), ("junk", "2019-03-11 10:00:00"), ("18:00-02:00", "2019-03-11 23:00:00"),
             (" closed ", "2019-03-11 10:00:00"), ("", "2019-03-11 10:00:00"),
-            ("08:00-12:00 and 13:00-17:00", "2019-03-11 12:30:00"), ("09:00 - 17:00", "2019-03-11 10:00:00")]
+            ("08:00-12:00 and 13:00-17:00", "2019-03-11 12:30:00"), ("09:00 - 17:00", "2019-03-11 10:00:00"),
+            ("Closed\t", "2019-03-11 10:00:00"), ("\u00a0closed\n", "2019-03-11 10:00:00")]
     df = spark.createDataFrame(rows, "h string, t string").withColumn("at", F.to_timestamp("t"))
     days = [F.col("h")] * 6 + [F.lit("Closed")]
     from quarry.functions.schedule import is_open
     got = df.select(is_open(days, F.col("at")).alias("m"), is_open(days, F.col("at"), "hour").alias("h"),
                     F.call_function("is_open", *days, F.col("at")).alias("f")).collect()
     minute = [r.m for r in got]
-    assert minute == [False, True, True, False, None, None, False, False, None, False, None]
+    assert minute == [False, True, True, False, None, None, False, False, None, False, None, False, False]
     assert [r.h for r in got][:3] == [True, False, False]
     assert [r.f for r in got] == minute
 
