@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.credentials import find_credentials
 from quarry.llm.embeddings import near_duplicate_vectors
+from quarry.llm.language import predicted_language, train_languages
 from quarry.llm.lines import drop_repeated_lines
 from quarry.llm.mixing import mix_documents
 from quarry.llm.packing import pack_documents
@@ -64,6 +65,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.7).cast("int"))
 
 
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of every document. A quarter of the documents, by a checksum of the id, is held out from training."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    found = docs.select("doc_id", held_out.alias("held_out"), predicted_language(train_languages(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
 def credential_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts, a digest of the spans of fixed patterns, and all spans as text, for every document."""
     found = find_credentials(read_table(spark, tables_dir, "documents"))
