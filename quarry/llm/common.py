@@ -40,6 +40,17 @@ def stored(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def with_row_key(docs: DataFrame, id_col: str, name: str) -> DataFrame:
+    """``docs`` with a column ``name`` that tells its rows apart: the id if no two rows share it and none lacks it.
+
+    Otherwise rows are numbered and stored, since a number that is worked out again could go to another row.
+    """
+    counted = docs.groupBy(F.col(id_col).alias("id")).agg(F.count(F.lit(1)).alias("rows"))
+    if counted.where("id IS NULL OR rows > 1").isEmpty():
+        return docs.withColumn(name, F.col(id_col))
+    return stored(docs.withColumn(name, F.monotonically_increasing_id()))
+
+
 def same(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Column:
     """Join condition on equal ``columns``, nulls equal to each other."""
     condition = F.lit(True)
