@@ -272,8 +272,41 @@ def bernoulli_sample(meetings: DataFrame, fraction: float = 0.1, seed: int = 42)
     return meetings.sample(withReplacement=False, fraction=fraction, seed=seed)
 
 
+def double_booked_meetings(meetings: DataFrame) -> DataFrame:
+    """Meetings that overlap in time with others of the same organiser, and with how many. ``meetings`` carries its table order.
+
+    Only latest versions with an organiser and a positive span count. No pairs are made: a meeting clashes with those that start
+    before it ends, less those that have ended when it starts. Both counts are running sums over the organiser's starts and ends,
+    taken day by day, so that an organiser with very many meetings is spread over many tasks.
+    """
+    held = latest_versions(meetings.select("id", "authorId", "startAt", "endAt", "updatedAt", ORDER_COL)).where(
+        F.col("authorId").isNotNull() & (F.col("endAt") > F.col("startAt"))).select("id", "authorId", "startAt", "endAt")
+    start, end = F.unix_micros("startAt"), F.unix_micros("endAt")
+
+    def point(at: Column, started: int, ended: int, sign: int) -> Column:
+        return F.struct(at.alias("at"), F.lit(started).alias("started"), F.lit(ended).alias("ended"), F.lit(sign).alias("sign"))
+
+    points = held.withColumn("point", F.explode(F.array(
+        point(start, 1, 0, 0), point(end, 0, 1, 1), point(start + 1, 0, 0, -1)))).select("*", "point.*").drop("point").withColumn(
+        "day", F.floor(F.col("at") / F.lit(86_400_000_000)))
+    day_before = Window.partitionBy("authorId").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = points.groupBy("authorId", "day").agg(F.sum("started").alias("started"), F.sum("ended").alias("ended")).select(
+        "authorId", "day", *[F.coalesce(F.sum(c).over(day_before), F.lit(0)).alias(f"{c}_before") for c in ("started", "ended")])
+    earlier = Window.partitionBy("authorId", "day").orderBy("at").rangeBetween(Window.unboundedPreceding, -1)
+    counted = points.withColumns({f"{c}_today": F.coalesce(F.sum(c).over(earlier), F.lit(0)) for c in ("started", "ended")}).join(
+        days, ["authorId", "day"])
+    clashes = F.sum(F.when(F.col("sign") == 1, F.col("started_before") + F.col("started_today")).when(
+        F.col("sign") == -1, -F.col("ended_before") - F.col("ended_today"))) - 1
+    return counted.groupBy("id", "authorId", "startAt", "endAt").agg(clashes.alias("clashes")).where("clashes > 0")
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
+def double_booked_meetings_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return double_booked_meetings(with_table_order(_meetings(spark, tables_dir)))
+
+
+
 KEYWORDS = ("ostca", "delu", "zorpri")
 
 
@@ -448,3 +481,12 @@ def meetings_history_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_path(spark, "meetings-history")
     add_to_history(spark, with_table_order(_meetings(spark, tables_dir)), path, buckets=64)
     return read_history(spark, path)
+
+DOUBLE_BOOKED_MEETINGS_SQL = """
+WITH ordered AS (SELECT *, row_number() OVER () AS n FROM meetings),
+held AS (
+  SELECT * FROM ordered QUALIFY row_number() OVER (PARTITION BY id ORDER BY updatedAt DESC NULLS LAST, n DESC) = 1)
+SELECT a.id, a.authorId, a.startAt, a.endAt, COUNT(*) AS clashes
+FROM held a JOIN held b ON a.authorId = b.authorId AND a.id <> b.id AND a.startAt < b.endAt AND b.startAt < a.endAt
+WHERE a.endAt > a.startAt AND b.endAt > b.startAt GROUP BY ALL
+"""

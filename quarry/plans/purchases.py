@@ -176,8 +176,29 @@ def orc_roundtrip(spark: SparkSession, purchases: DataFrame, path: str) -> DataF
     return read_orc(spark, path)
 
 
+def monthly_sales_report(purchases: DataFrame) -> DataFrame:
+    """Customers, order lines, units and revenue per state and UTC month, with subtotals per state, per month and in total.
+
+    ``level`` names what a row covers, so that a subtotal and the group without a state stay apart. Rows that repeat an
+    ``order_id`` count once. All levels come from one pass.
+    """
+    lines = purchases.dropDuplicates(["order_id"]).select(
+        F.upper(strip("state")).alias("state_code"), F.trunc(utc_date(F.col("ordered_at")), "month").alias("month"),
+        F.struct("firstName", "lastName").alias("customer"), "quantity", "revenue")
+    level = F.element_at(F.array(*map(F.lit, ["state_month", "state", "month", "total"])), F.grouping_id().cast("int") + 1)
+    return lines.cube("state_code", "month").agg(
+        level.alias("level"), F.count_distinct("customer").alias("customers"), F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").alias("units"), exact_sum(F.col("revenue")).alias("revenue")).select(
+        "level", "state_code", "month", "customers", "lines", "units", "revenue")
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
+def monthly_sales_report_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_sales_report(read_table(spark, tables_dir, "purchases"))
+
+
+
 def order_statistics_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return order_statistics(read_table(spark, tables_dir, "purchases"))
 
@@ -280,3 +301,14 @@ def orc_roundtrip_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 ORC_ROUNDTRIP_SQL = "SELECT * FROM purchases"
+
+MONTHLY_SALES_REPORT_SQL = r"""
+WITH p AS (
+  SELECT upper(trim(any_value(state), ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(160))) AS state_code,
+         CAST(date_trunc('month', any_value(ordered_at)) AS DATE) AS month, {'f': any_value(firstName), 'l': any_value(lastName)} AS customer,
+         any_value(quantity) AS quantity, any_value(CAST(revenue AS DECIMAL(38, 10))) AS revenue
+  FROM purchases GROUP BY order_id)
+SELECT ['state_month', 'state', 'month', 'total'][grouping(state_code, month) + 1] AS level, state_code, month,
+       COUNT(DISTINCT customer) AS customers, COUNT(*) AS lines, CAST(SUM(quantity) AS BIGINT) AS units, CAST(SUM(revenue) AS DOUBLE) AS revenue
+FROM p GROUP BY CUBE (state_code, month)
+"""

@@ -7,7 +7,9 @@ are attached as nested documents or summarised per establishment.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import math
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -174,8 +176,48 @@ def read_exports_xml(spark: SparkSession, path: str, row_tag: str = "row") -> Da
     return read_xml(spark, path, row_tag=row_tag, schema=EXPORT_SCHEMA)
 
 
+EARTH_RADIUS = 6_371_000.0
+#: Grid cells to a degree, in both directions.
+CELLS = 100
+
+
+def nearest_establishment(feed: DataFrame, exports: DataFrame, metres: float = 1000.0) -> DataFrame:
+    """For each feed record the nearest export row at most ``metres`` away by great circle; ties go to the smallest id.
+
+    Both sides are laid on a grid. A record looks into the cells that its circle touches, across the 180th meridian and the poles
+    too, so only neighbours are compared. Rows without a usable position are left out.
+    """
+    lat, lng = F.get("fields.geolocation", 0), F.get("fields.geolocation", 1)
+    here = feed.dropDuplicates(["recordid"]).select("recordid", lat.alias("lat"), lng.alias("lng")).where(
+        F.col("lat").isNotNull() & F.col("lng").isNotNull())
+    there = exports.select(parse_decimal("Y").alias("to_lat"), parse_decimal("X").alias("to_lng"), F.col("HSISID").alias("id")).where(
+        F.col("to_lat").isNotNull() & F.col("to_lng").isNotNull()).groupBy("to_lat", "to_lng").agg(F.min("id").alias("id"))
+
+    def cell(degrees: Column) -> Column:
+        return F.floor(degrees * CELLS).cast("int")
+
+    reach = metres / EARTH_RADIUS
+    sine = F.lit(math.sin(reach)) / F.cos(F.radians("lat"))
+    wide = F.when((F.abs("lat") + math.degrees(reach) < 90) & (sine < 1), F.degrees(F.asin(sine))).otherwise(F.lit(180.0)) + 1e-9
+    high = math.degrees(reach) + 1e-9
+    east = F.transform(F.sequence(cell(F.col("lng") - wide), cell(F.col("lng") + wide)), lambda c: F.pmod(c, F.lit(360 * CELLS)))
+    looking = here.select("*", F.explode(F.sequence(cell(F.col("lat") - high), cell(F.col("lat") + high))).alias("north")).select(
+        "recordid", "lat", "lng", "north", F.explode(F.array_distinct(east)).alias("east"))
+    placed = there.select("*", cell(F.col("to_lat")).alias("north"), F.pmod(cell(F.col("to_lng")), F.lit(360 * CELLS)).alias("east"))
+    half = F.pow(F.sin(F.radians(F.col("to_lat") - F.col("lat")) / 2), 2) + F.cos(F.radians("lat")) * F.cos(F.radians("to_lat")) * F.pow(
+        F.sin(F.radians(F.col("to_lng") - F.col("lng")) / 2), 2)
+    distance = 2 * EARTH_RADIUS * F.asin(F.least(F.lit(1.0), F.sqrt(half)))
+    near = looking.join(placed, ["north", "east"]).withColumn("distance_m", distance).where(F.col("distance_m") <= metres)
+    return near.groupBy("recordid").agg(F.min(F.struct("distance_m", "id")).alias("best")).select(
+        "recordid", F.col("best.id").alias("nearest_id"), "best.distance_m")
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
+def nearest_establishment_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return nearest_establishment(read_table(spark, tables_dir, "restaurant_feed"), read_table(spark, tables_dir, "restaurant_exports"))
+
+
 def normalize_restaurant_exports_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return normalize_exports(read_table(spark, tables_dir, "restaurant_exports"))
 
@@ -305,3 +347,13 @@ JOIN (SELECT business_id,
       FROM inspections WHERE business_id IS NOT NULL GROUP BY business_id) i
   ON e.HSISID = i.business_id
 """
+
+NEAREST_ESTABLISHMENT_SQL = """
+WITH f AS (SELECT DISTINCT recordid, fields.geolocation[1] AS lat, fields.geolocation[2] AS lng FROM restaurant_feed),
+e AS (SELECT HSISID, TRY_CAST(Y AS DOUBLE) AS lat, TRY_CAST(X AS DOUBLE) AS lng FROM restaurant_exports),
+d AS (
+  SELECT recordid, HSISID, 2 * 6371000 * asin(sqrt(pow(sin(radians(e.lat - f.lat) / 2), 2)
+         + cos(radians(f.lat)) * cos(radians(e.lat)) * pow(sin(radians(e.lng - f.lng) / 2), 2))) AS m
+  FROM f JOIN e ON abs(e.lat - f.lat) < 0.02)
+SELECT recordid, arg_min(HSISID, {'m': m, 'id': HSISID}) AS nearest_id, MIN(m) AS distance_m FROM d WHERE m <= 1000 GROUP BY recordid
+"""

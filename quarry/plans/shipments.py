@@ -82,8 +82,34 @@ def avro_roundtrip(spark: SparkSession, shipments: DataFrame, path: str) -> Data
     return read_avro(spark, path)
 
 
+def titles_shipped_together(shipments: DataFrame) -> DataFrame:
+    """Pairs of titles that at least two shipments hold together, with the share of each and the lift over chance.
+
+    A pair cannot be more frequent than its titles. So titles of a single shipment go first, and pairs are only made of what is
+    left in each shipment, from its array of titles. Repeated items of a shipment count once.
+    """
+    titles = F.array_distinct(F.filter(F.col("books.title"), lambda t: t.isNotNull()))
+    held = shipments.select("shipment_id", titles.alias("titles")).where(F.size("titles") > 0)
+    items = held.select("shipment_id", F.explode("titles").alias("title"))
+    frequent = items.groupBy("title").agg(F.count(F.lit(1)).alias("times")).where("times > 1")
+    baskets = items.join(frequent, "title").groupBy("shipment_id").agg(F.sort_array(F.collect_list("title")).alias("titles"))
+    first = baskets.select("titles", F.posexplode("titles").alias("at", "title_a"))
+    pairs = first.select("title_a", F.explode(F.slice("titles", F.col("at") + 2, F.size("titles"))).alias("title_b")).groupBy(
+        "title_a", "title_b").agg(F.count(F.lit(1)).alias("shipments")).where("shipments > 1")
+    a, b = (frequent.select(F.col("title").alias(f"title_{x}"), F.col("times").alias(f"times_{x}")) for x in "ab")
+    total = held.agg(F.count(F.lit(1)).alias("all")).first()["all"]
+    return pairs.join(a, "title_a").join(b, "title_b").select(
+        "title_a", "title_b", "shipments", (F.col("shipments") / F.col("times_a")).alias("share_a"),
+        (F.col("shipments") / F.col("times_b")).alias("share_b"),
+        (F.col("shipments") * F.lit(float(total)) / (F.col("times_a") * F.col("times_b"))).alias("lift"))
+
+
 # ---------------------------------------------------------------- queries over a table folder
 
+def titles_shipped_together_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return titles_shipped_together(read_table(spark, tables_dir, "shipments"))
+
+
 def shipment_totals_per_supplier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shipment_totals_per_supplier(read_table(spark, tables_dir, "shipments"))
 
@@ -130,3 +156,12 @@ FROM t WINDOW w AS (ORDER BY quantity DESC, title ROWS UNBOUNDED PRECEDING)
 """
 
 AVRO_ROUNDTRIP_SQL = "SELECT * FROM shipments"
+
+TITLES_SHIPPED_TOGETHER_SQL = """
+WITH i AS (SELECT DISTINCT shipment_id, book.title AS title FROM (SELECT shipment_id, unnest(books) AS book FROM shipments) WHERE book.title IS NOT NULL),
+t AS (SELECT title, COUNT(*) AS times FROM i GROUP BY title),
+p AS (SELECT a.title AS title_a, b.title AS title_b, COUNT(*) AS shipments FROM i a JOIN i b USING (shipment_id) WHERE a.title < b.title GROUP BY ALL HAVING COUNT(*) > 1)
+SELECT title_a, title_b, shipments, shipments / ta.times AS share_a, shipments / tb.times AS share_b,
+       shipments * (SELECT COUNT(DISTINCT shipment_id) FROM i) / (ta.times * tb.times) AS lift
+FROM p JOIN t ta ON title_a = ta.title JOIN t tb ON title_b = tb.title
+"""
