@@ -35,6 +35,12 @@ BESIDE_WORDS = {"ad", "ads", "advert", "adverts", "advertisement", "advertising"
                 "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "share",
                 "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget", "reply", "replies",
                 "complementary", "contentinfo", "search", "alert", "disclaimer"}
+#: Words that say nothing about content. A name marks a part beside the article only if all its words are of these two kinds.
+FRAME_WORDS = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "global", "group", "inner", "item",
+               "items", "left", "link", "links", "list", "main", "outer", "page", "panel", "posts", "right", "section", "site", "top",
+               "wrap", "wrapper"}
+#: Elements that lie deeper are taken as siblings, as browsers do.
+DEEPEST = 200
 HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN = {"article", "main"}
 #: Pages with a slot that must agree on its text, up to a tenth of them, before it counts as part of the template.
@@ -56,6 +62,14 @@ class Node:
     parts: list = field(default_factory=list)  # nodes, and lists of text pieces with their share of link text
 
 
+def marks_beside(name: list[str]) -> bool:
+    """Whether the words of a class, id or role say that the element lies beside the article.
+
+    Other words make it doubtful, as in ``related-work``. Such parts go only if the pages of the host share their text.
+    """
+    return not BESIDE_WORDS.isdisjoint(name) and BESIDE_WORDS.union(FRAME_WORDS).issuperset(name)
+
+
 def parse(page: str) -> Node:
     """Tree of the block elements of ``page``; missing end tags are implied as browsers do."""
     root = Node("html", "html")
@@ -82,6 +96,8 @@ def parse(page: str) -> Node:
         end, tag, rest = m[1], (m[2] or "").lower(), m[3] or ""
         if not tag:
             continue
+        if tag in {"svg", "math"} and rest.endswith("/"):
+            continue
         if tag in RAW and not end:
             stop = re.compile(f"</{re.escape(tag)}[^>]*>?", re.I).search(page, at)
             at = stop.end() if stop else len(page)
@@ -98,11 +114,13 @@ def parse(page: str) -> Node:
             close({"p"} | HEADINGS if tag in HEADINGS else {"p"}, {"div", "article", "section", "td", "li", "blockquote"})
             if tag in SIBLINGS:
                 close(*SIBLINGS[tag])
-            words = re.findall("[a-z]+", " ".join(a or b or c for a, b, c in NAMED.findall(rest)).lower())
+            names = [re.findall("[a-z]+", name) for a, b, c in NAMED.findall(rest) for name in (a or b or c).lower().split()]
+            words = [word for name in names for word in name]
+            del stack[DEEPEST:]
             above = stack[-1]
             main = above.main or tag in MAIN or "main" in words
             beside = (above.beside or tag in BESIDE or tag == "header" and not main or bool(HIDDEN.search(rest))
-                      or tag not in MAIN | {"html", "body"} and not BESIDE_WORDS.isdisjoint(words)
+                      or tag not in MAIN | {"html", "body"} and any(map(marks_beside, names))
                       or not main and "header" in words)
             node = Node(tag, ".".join([tag, *words]), beside, main)
             above.parts.append(node)

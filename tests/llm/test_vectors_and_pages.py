@@ -62,6 +62,16 @@ def test_parts_beside_the_article_go():
     assert main_text("", {}) == "" and main_text("just text", {}) == "just text"
 
 
+def test_empty_drawings_doubtful_names_and_deep_nesting_lose_no_text(spark):
+    assert main_text("<p>A</p><svg/><p>B</p><svg><text>x</text></svg><math />C", {}) == "A\n\nB\n\nC"
+    page = "<article><p>A</p><section id='related-work'><p>B</p></section><div class='related-posts'><p>C</p></div></article>"
+    assert main_text(page, {}) == "A\n\nB"
+    deep = "<p>first" + "<div>" * 1500 + "inner {0}" + "</div>" * 1500 + "<p>last"
+    rows = [(i, "https://a.example", deep.format(i)) for i in range(3)]
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert all(f"inner {r.page_id}" in r.text for r in found)
+
+
 def test_text_that_all_pages_of_a_host_share_is_template(spark):
     page = "<body><div><p>Story {0} {0}</p></div><div class=x>All rights reserved</div></body>"
     rows = [(i, "https://a.example/p", page.format(f"word{i} " * 9)) for i in range(30)]
