@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from quarry.llm.common import components, stored
 
 #: Vectors whose pairwise products are computed at once.
 BLOCK = 1024
+#: Windows that a range holds on average, so that all neighbours of a row lie in its own range or the next one.
+RANGE = 16
 #: Passes that are made at least.
 PASSES = 16
 
@@ -65,8 +68,8 @@ def window_links(vectors: np.ndarray, ids: np.ndarray, fresh: int, window: int,
 def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, seed: int) -> DataFrame:
     """Sort by each pass's key and compare neighbours: links (``a``, ``b``) that join what was found alike.
 
-    Each task also returns the first and last ``window`` rows of its range. Those of all ranges of a pass, in order, hold
-    the neighbours that lie in different ranges.
+    Each task also returns the first and last ``window`` rows of its range, marked with the boundary they lie at. The rows of
+    one boundary hold the neighbours on its two sides and are a task's work of their own.
     """
 
     def project(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -80,12 +83,13 @@ def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, see
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         tail, begun, seen = None, None, 0
+        here = TaskContext.get().partitionId()
         for batch in batches:
             for number, rows in batch.groupby("pass", sort=True):
                 found, ids, keys = unit(np.stack(rows["embedding"].to_list())), rows["first"].to_numpy(), rows["key"].to_numpy()
                 begun = number if begun is None else begun
                 if number == begun and seen < window:
-                    yield edge(number, found[:window - seen], ids[:window - seen], keys[:window - seen])
+                    yield edge(here, number, found[:window - seen], ids[:window - seen], keys[:window - seen])
                     seen += len(ids)
                 fresh = 0
                 if tail and tail[0] == number:
@@ -94,10 +98,10 @@ def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, see
                 yield links(found, ids, fresh)
                 tail = (number, found[-window:], ids[-window:], keys[-window:])
         if tail:
-            yield edge(*tail)
+            yield edge(here + 1, *tail)
 
-    def edge(number: int, found: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
-        return pd.DataFrame({"a": ids, "b": ids, "pass": number, "key": keys, "embedding": list(found)})
+    def edge(boundary: int, number: int, found: np.ndarray, ids: np.ndarray, keys: np.ndarray) -> pd.DataFrame:
+        return pd.DataFrame({"a": ids, "b": boundary, "pass": number, "key": keys, "embedding": list(found)})
 
     def links(found: np.ndarray, ids: np.ndarray, fresh: int) -> pd.DataFrame:
         pairs = pd.DataFrame(window_links(found, ids, fresh, window, cosine), columns=["a", "b"], dtype="int64")
@@ -105,14 +109,15 @@ def _find_links(vectors: DataFrame, cosine: float, passes: int, window: int, see
 
     def join_edges(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("a").sort_values(["key", "a"])
-        return links(np.stack(rows["embedding"].to_list()), rows["a"].to_numpy(), 0)[["a", "b"]]
+        return links(np.stack(rows["embedding"].to_list()), rows["a"].to_numpy(), 0)[["a", "b"]]  # at most twice the window
 
     projected = stored(vectors.select("first", "embedding").mapInPandas(
         project, "pass long, key long, first long, embedding array<float>"))
-    found = stored(projected.repartitionByRange("pass", "key").sortWithinPartitions("pass", "key", "first").mapInPandas(
+    ranges = max(1, projected.count() // (RANGE * window))
+    found = stored(projected.repartitionByRange(ranges, "pass", "key").sortWithinPartitions("pass", "key", "first").mapInPandas(
         compare, "a long, b long, pass long, key long, embedding array<double>"))
     return found.where("pass < 0").select("a", "b").unionByName(
-        found.where("pass >= 0").groupBy("pass").applyInPandas(join_edges, "a long, b long"))
+        found.where("pass >= 0").groupBy("pass", "b").applyInPandas(join_edges, "a long, b long"))
 
 
 def _count_links(members: DataFrame, cosine: float) -> DataFrame:
@@ -159,7 +164,7 @@ def _count_links(members: DataFrame, cosine: float) -> DataFrame:
         count, "first long, links long").groupBy("first").agg(F.sum("links").alias("links"))
 
 
-def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, passes: int | None = None, window: int = 128, seed: int = 11,
+def near_duplicate_vectors(table: DataFrame, cosine: float = 0.9, passes: int | None = None, window: int = 1024, seed: int = 11,
                            id_col: str = "vec_id", vector_col: str = "embedding", recall: float = 0.99) -> DataFrame:
     """One row per vector: id, ``n_links``, ``component_id`` and ``kept``.
 

@@ -48,6 +48,19 @@ def test_neighbours_in_different_ranges_are_compared(spark):
     assert [found[i] for i in range(800)] == ((unit @ unit.T >= 0.9).sum(axis=1) - 1).tolist()
 
 
+def test_links_in_a_dense_region_are_found(spark):
+    rng = np.random.default_rng(8)
+    centre = rng.standard_normal(64)
+    dense = 2 * centre / np.linalg.norm(centre) + rng.standard_normal((20_000, 64)) / 8  # any two have a cosine near 0.8
+    vectors = np.concatenate([dense, dense[:1000] + 0.88 * rng.standard_normal((1000, 64)) / 8]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>").repartition(8)
+    found = near_duplicate_vectors(table).toPandas().sort_values("vec_id")["n_links"].to_numpy()
+    unit = vectors / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    exact = np.concatenate([(unit[i:i + 1000] @ unit.T >= 0.9).sum(axis=1) - 1 for i in range(0, len(unit), 1000)])
+    assert exact.min() == 0 and np.median(exact) <= 2  # sparse links in a region where all is close
+    assert (found <= exact).all() and found.sum() >= 0.99 * exact.sum(), found.sum() / exact.sum()
+
+
 def test_passes_grow_with_the_vectors():
     assert passes_for(0, 0.9, 128, 0.99) == passes_for(1000, 0.9, 128, 0.99) == 16
     assert 35 < passes_for(3_000_000, 0.9, 128, 0.99) < 50 < passes_for(100_000_000, 0.9, 128, 0.99)
