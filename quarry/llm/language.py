@@ -115,7 +115,7 @@ def train_languages(docs: DataFrame, sample: int = 1000, id_col: str = "doc_id",
         F.col(id_col).alias("id"), F.col(lang_col).alias("lang"), F.col(text_col).alias("text"))
     # About twice the sample is drawn by the size of the language first, so that no task ranks all documents of a language.
     sizes = named.groupBy("lang").agg(F.count(F.lit(1)).alias("documents"))
-    near = named.select("id", "lang", F.pmod(F.xxhash64("id"), F.lit(1 << 30)).alias("mark")).join(sizes, "lang").where(
+    near = named.select("id", "lang", F.pmod(F.xxhash64("id"), F.lit(1 << 30)).alias("mark")).join(F.broadcast(sizes), "lang").where(
         F.col("mark") / F.lit(1 << 30) * F.col("documents") < 2 * sample)
     place = F.row_number().over(Window.partitionBy("lang").orderBy("mark", "id"))
     drawn = near.withColumn("place", place).where(F.col("place") <= sample).select("id", "lang").distinct()
