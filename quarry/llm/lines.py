@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from functools import reduce
+from operator import add
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.common import components, stored, with_row_key
@@ -19,8 +20,10 @@ SIGNED = 8
 STARTS = rf"(?s)(?=(.{{1,{SIGNED}}}))[!-ɏ]*+(?:[^!-ɏ]|$)"
 #: Min-hashes that make a band, and bands of a line. Of lines that share 70 % of their signed shingles, 98.5 % share a band.
 ROWS, BANDS = 3, 10
-#: Lines outside the largest group of a band that are compared with all its others; a band with more of them is split first.
+#: Lines of a band that are all compared with each other; in a larger one they meet by their rarest shingles.
 WHOLE = 64
+#: Longs of 64 bits that sum up the shingles of such a line.
+FLIPPED = 8
 
 
 def shingles(line: Column) -> Column:
@@ -46,71 +49,113 @@ def _bands(texts: DataFrame) -> DataFrame:
 def _similar(docs: DataFrame, lines: DataFrame, signed: DataFrame, similarity: float) -> DataFrame:
     """Links (``a``, ``b``) that join the hashes of different lines whose shingles have this Jaccard similarity or more.
 
-    Every line is first compared with the least of each of its bands, which joins large groups of similar lines without all
-    their pairs. Then the lines of a band that are still apart are compared with each other.
+    Every line is first compared with the central one of each of its bands, the one that meets the most lines in all its bands.
+    This joins large groups of copies with small changes without all their pairs. Then the lines of a band that are still apart
+    are compared with each other.
     """
-    banded = signed.select("line", F.posexplode("bands").alias("last", "band"))
-    shared = stored(banded.groupBy("band").agg(F.min("line").alias("least"), F.max("line").alias("greatest"), F.count(F.lit(1)).alias("size"))
-                    .where("least != greatest").select(F.col("band").alias("key"), "least", "size"))
-    met = stored(banded.join(shared, F.col("band") == F.col("key")).select("band", "last", "line", "least", "size"))
-    links = stored(_compared(docs, lines, met.select(F.col("line").alias("a"), F.col("least").alias("b")), similarity))
+    banded = signed.select("line", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size")).where("size > 1").select(F.col("band").alias("key"), "size")
+    met = stored(banded.join(shared, F.col("band") == F.col("key")).select("band", "line", "size"))
+    weights = met.groupBy("line").agg(F.sum("size").alias("weight")).select(F.col("line").alias("of"), "weight")
+    central = met.join(weights, F.col("line") == F.col("of")).groupBy("band").agg(
+        F.max(F.struct("weight", "line")).alias("top")).select(F.col("band").alias("key"), F.col("top.line").alias("b"))
+    links = stored(_compared(docs, lines, met.join(central, F.col("band") == F.col("key")).select(F.col("line").alias("a"), "b"), similarity))
     groups = components(links)
-    apart = met.where("size > 2").join(groups, F.col("line") == F.col("node"), "left").select(
-        "band", "last", "line", F.coalesce("component", "line").alias("group"))
-    return links.unionByName(_compared(docs, lines, _apart(apart, signed), similarity))
+    apart = stored(_mixed(met.where("size > 2").join(groups, F.col("line") == F.col("node"), "left").select(
+        "band", "line", "size", F.coalesce("component", "line").alias("group"))))
+    small, large = apart.where(F.col("size") <= WHOLE), apart.where(F.col("size") > WHOLE)
+    pairs = _crossed(small).select("a", "b")
+    if not large.isEmpty():
+        pairs = pairs.unionByName(_likely(docs, lines, large.select("band", "line", "group"), similarity))
+    return links.unionByName(_compared(docs, lines, pairs, similarity))
 
 
-def _apart(rows: DataFrame, signed: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) of lines in the same ``band`` but different groups.
+def _mixed(rows: DataFrame) -> DataFrame:
+    """The ``rows`` of each ``band`` that holds lines of several groups, with its largest group as ``top``."""
+    sizes = rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
+        F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("top")).where("all > top.n").select(
+        F.col("band").alias("of"), F.col("top.group").alias("top"))
+    return rows.join(sizes, F.col("band") == F.col("of")).drop("of")
 
-    Where many lines are outside the band's largest group, it is split by each further band of its lines, ``last`` being the
-    place of the latest one. Most similar lines share several bands and meet again; those that share only this one are missed.
+
+def _crossed(mixed: DataFrame, *more: str, condition: Column | None = None) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines in the same band but different groups, one of them outside the band's largest group.
+
+    ``condition`` may use the columns ``more`` of both lines, with ``_a`` and ``_b`` behind their names.
     """
-    found, depth = [], 0
-    rows = stored(rows)
-    while True:
-        sizes = rows.groupBy("band", "group").agg(F.count(F.lit(1)).alias("n")).groupBy("band").agg(
-            F.sum("n").alias("all"), F.max(F.struct("n", "group")).alias("top")).where("all > top.n").select(
-            F.col("band").alias("of"), F.col("top.group").alias("top"), (F.col("all") - F.col("top.n") <= WHOLE).alias("small"))
-        known = stored(rows.join(sizes, F.col("band") == F.col("of")).drop("of"))
-        whole = known.where("small") if depth < BANDS else known
-        left = whole.where("group != top").select("band", F.col("line").alias("a"), F.col("group").alias("group_a"))
-        right = whole.select("band", F.col("line").alias("b"), F.col("group").alias("group_b"))
-        found.append(left.join(right, "band").where("group_a != group_b").select("a", "b"))
-        large = known.where("NOT small")
-        if depth == BANDS or large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
-        further = signed.select(F.col("line").alias("of"), F.posexplode("bands").alias("place", "next"))
-        rows = stored(large.join(further, F.col("line") == F.col("of")).where("place > last").select(
-            F.xxhash64("band", "next").alias("band"), "line", "group", F.col("place").alias("last")))
-        depth += 1
+    left, right = (rows.select(F.col("band").alias(f"band_{s}"), F.col("line").alias(s), *[F.col(c).alias(f"{c}_{s}") for c in ("group", "top", *more)])
+                   for s, rows in (("a", mixed.where("group != top")), ("b", mixed)))
+    meet = (F.col("band_a") == F.col("band_b")) & (F.col("group_a") != F.col("group_b")) & (
+        (F.col("group_b") == F.col("top_b")) | (F.col("a") < F.col("b")))
+    return left.join(right, meet if condition is None else meet & condition)
 
 
-def _compared(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
-    """Those of ``pairs``, in any order and with repeats, whose lines are similar."""
-    pairs = stored(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("wanted")).distinct()
+def _likely(docs: DataFrame, lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (``a``, ``b``) of lines in the same band but different groups, among them all that are similar.
+
+    The shingles of a line are put in order, those first that the fewest lines of the band have. Of two similar lines, the first
+    shingle that they share then stands near the start of both, since what stands before it is in one of them only. So lines
+    meet by the shingles at their starts, and what very many lines of a band have in common brings none of them together.
+    Each shingle also flips one of some bits of its line. Two lines differ in no more bits than shingles, which tells most others apart.
+    """
+    texts = _texts(docs, lines, rows.select("line").distinct())
+    runs = texts.select(F.col("line").alias("of"), F.array_distinct(_hashed("text")).alias("runs"))
+    bits = [f"bits{i}" for i in range(FLIPPED)]
+    flipped = runs.select("of", *[_parity(i).alias(name) for i, name in enumerate(bits)])
+    each = stored(rows.join(runs, F.col("line") == F.col("of")).select(
+        F.col("band").alias("within"), "line", "group", F.size("runs").alias("n"), F.explode("runs").alias("run")).withColumn(
+        "band", F.xxhash64("within", "run")))
+    times = each.groupBy("band").agg(F.count(F.lit(1)).alias("times")).select(F.col("band").alias("of"), "times")
+    order = Window.partitionBy("within", "line").orderBy("times", "band")
+    starts = each.join(times, F.col("band") == F.col("of")).withColumn(
+        "rest", F.col("n") + 1 - F.row_number().over(order)).where(
+        (F.col("rest") >= similarity * F.col("n") - 1e-9) & (F.col("times") > 1)).select("band", "line", "group", "n", "rest")
+    both = F.col("n_a") + F.col("n_b")
+    enough = (1 + similarity) * F.least("rest_a", "rest_b") >= similarity * both - 1e-6
+    differ = reduce(add, [F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in bits])
+    mixed = _mixed(stored(starts)).join(flipped, F.col("line") == F.col("of")).drop("of")
+    return _crossed(mixed, "n", "rest", *bits, condition=enough & ((1 + similarity) * differ <= (1 - similarity) * both + 1e-6)).select("a", "b")
+
+
+def _parity(part: int) -> Column:
+    """The long number ``part`` of ``FLIPPED``, with one bit flipped by each of the hashes in ``runs`` that belong to it."""
+    own = F.filter("runs", lambda run: F.pmod(run, F.lit(FLIPPED)) == part)
+    return F.aggregate(own, F.lit(0).cast("long"), lambda bits, run: bits.bitwiseXOR(
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(run, 32).cast("int"))))
+
+
+def _texts(docs: DataFrame, lines: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line`` and ``text`` of the line hashes in ``wanted``."""
+    wanted = wanted.toDF("wanted")
     places = lines.join(wanted, F.col("line") == F.col("wanted")).groupBy("line").agg(F.min(F.struct("row", "pos")).alias("at"))
     inside = stored(places.groupBy(F.col("at.row").alias("in")).agg(F.collect_list(F.struct("line", "at.pos")).alias("at")))
-    texts = stored(docs.join(inside, F.col("row") == F.col("in")).select(
+    return stored(docs.join(inside, F.col("row") == F.col("in")).select(
         F.split("text", "\n").alias("lines"), F.explode("at").alias("at")).select(
         F.col("at.line").alias("line"), F.get("lines", F.col("at.pos")).alias("text")))
+
+
+def _compared(docs: DataFrame, lines: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
+    """Those of ``pairs``, in any order and with repeats, whose lines are similar."""
+    pairs = stored(pairs.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    texts = _texts(docs, lines, pairs.select(F.explode(F.array("a", "b"))).distinct())
     left, right = (texts.select(F.col("line").alias(f"line_{s}"), F.col("text").alias(f"text_{s}")) for s in "ab")
     both = pairs.join(left, F.col("a") == F.col("line_a")).join(right, F.col("b") == F.col("line_b"))
     return both.where(_match(similarity)).select("a", "b")
 
 
+def _hashed(text: str) -> Column:
+    """The shingles of a column as 64-bit hashes, for which Spark's set functions are much faster than for strings."""
+    return F.transform(shingles(F.col(text)), lambda run: F.xxhash64(run))
+
+
 def _let(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use`` of a value that is computed once, however often ``use`` mentions it."""
     return F.get(F.transform(F.array(value), use), F.lit(0))
 
 
 def _match(similarity: float) -> Column:
-    """Whether the shingles of ``text_a`` and ``text_b`` have the Jaccard similarity.
-
-    They are compared as 64-bit hashes, for which Spark's set functions are much faster than for strings.
-    """
-    hashed = F.struct(*[F.transform(shingles(F.col(f"text_{s}")), lambda run: F.xxhash64(run)).alias(s) for s in "ab"])
+    """Whether the shingles of ``text_a`` and ``text_b`` have the Jaccard similarity."""
+    hashed = F.struct(*[_hashed(f"text_{s}").alias(s) for s in "ab"])
     return _let(hashed, lambda x: F.size(F.array_intersect(x["a"], x["b"]))
                 >= similarity * F.size(F.array_union(x["a"], x["b"])) - 1e-9)
 
