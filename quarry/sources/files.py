@@ -174,6 +174,7 @@ def write_json(
     *,
     timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS",
     mode: str = "errorifexists",
+    compression: str | None = None,
 ) -> None:
     """Write JSON lines; null fields are written as JSON null so the schema survives."""
     (
@@ -181,6 +182,7 @@ def write_json(
         .option("timestampFormat", timestamp_format)
         .option("timeZone", "UTC")
         .option("ignoreNullFields", False)
+        .option("compression", compression or "none")
         .json(path)
     )
 
