@@ -93,28 +93,31 @@ def _crossed(mixed: DataFrame, *more: str, condition: Column | None = None) -> D
 def _likely(docs: DataFrame, lines: DataFrame, rows: DataFrame, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``) of lines in the same band but different groups, among them all that are similar.
 
-    The shingles of a line are put in order, those first that the fewest lines of the band have. Of two similar lines, the first
-    shingle that they share then stands near the start of both, since what stands before it is in one of them only. So lines
-    meet by the shingles at their starts, and what very many lines of a band have in common brings none of them together.
-    Each shingle also flips one of some bits of its line. Two lines differ in no more bits than shingles, which tells most others apart.
+    The shingles of a line are put in order, those first that the fewest lines have. Of two similar lines, the first shingle that
+    they share then stands near the start of both, since what stands before it is in one of them only. So lines meet by the
+    shingles at their starts, and what very many lines have in common brings none of them together. Each shingle also flips one
+    of some bits of its line. Two lines differ in no more bits than shingles, which tells most others apart.
     """
     texts = _texts(docs, lines, rows.select("line").distinct())
-    runs = texts.select(F.col("line").alias("of"), F.array_distinct(_hashed("text")).alias("runs"))
-    bits = [f"bits{i}" for i in range(FLIPPED)]
-    flipped = runs.select("of", *[_parity(i).alias(name) for i, name in enumerate(bits)])
-    each = stored(rows.join(runs, F.col("line") == F.col("of")).select(
-        F.col("band").alias("within"), "line", "group", F.size("runs").alias("n"), F.explode("runs").alias("run")).withColumn(
-        "band", F.xxhash64("within", "run")))
-    times = each.groupBy("band").agg(F.count(F.lit(1)).alias("times")).select(F.col("band").alias("of"), "times")
-    order = Window.partitionBy("within", "line").orderBy("times", "band")
-    starts = each.join(times, F.col("band") == F.col("of")).withColumn(
+    runs = stored(texts.select(F.col("line").alias("of"), F.array_distinct(_hashed("text")).alias("runs")))
+    each = runs.select("of", F.size("runs").alias("n"), F.explode("runs").alias("run"))
+    times = each.groupBy("run").agg(F.count(F.lit(1)).alias("times")).select(F.col("run").alias("counted"), "times")
+    order = Window.partitionBy("of").orderBy("times", "run")
+    starts = stored(each.join(times, F.col("run") == F.col("counted")).withColumn(
         "rest", F.col("n") + 1 - F.row_number().over(order)).where(
-        (F.col("rest") >= similarity * F.col("n") - 1e-9) & (F.col("times") > 1)).select("band", "line", "group", "n", "rest")
+        (F.col("rest") >= similarity * F.col("n") - 1e-9) & (F.col("times") > 1)).select("of", "n", "run", "rest"))
+    keyed = rows.join(starts, F.col("line") == F.col("of")).select(
+        F.xxhash64("band", "run").alias("band"), "line", "group", "n", "rest")
     both = F.col("n_a") + F.col("n_b")
     enough = (1 + similarity) * F.least("rest_a", "rest_b") >= similarity * both - 1e-6
+    pairs = _crossed(_mixed(keyed), "n", "rest", condition=enough).select(
+        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    bits = [f"bits{i}" for i in range(FLIPPED)]
+    flipped = stored(runs.select("of", F.size("runs").alias("n"), *[_parity(i).alias(name) for i, name in enumerate(bits)]))
+    left, right = (flipped.select([F.col(c).alias(f"{c}_{s}") for c in flipped.columns]) for s in "ab")
     differ = reduce(add, [F.bit_count(F.col(f"{name}_a").bitwiseXOR(F.col(f"{name}_b"))) for name in bits])
-    mixed = _mixed(stored(starts)).join(flipped, F.col("line") == F.col("of")).drop("of")
-    return _crossed(mixed, "n", "rest", *bits, condition=enough & ((1 + similarity) * differ <= (1 - similarity) * both + 1e-6)).select("a", "b")
+    return pairs.join(left, F.col("a") == F.col("of_a")).join(right, F.col("b") == F.col("of_b")).where(
+        (1 + similarity) * differ <= (1 - similarity) * both + 1e-6).select("a", "b")
 
 
 def _parity(part: int) -> Column:
