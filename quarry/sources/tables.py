@@ -10,14 +10,10 @@ from __future__ import annotations
 import os
 import uuid
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from quarry.operators.columns import quoted
 from quarry.operators.versions import latest_per_key
 
 #: Files that mark a merge as written in full (Spark's own mark), and as put into its table after a stop.
@@ -61,8 +57,7 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
     Per key the surviving row is the greatest under ``order`` among the stored row and
     the new rows, so a row is never replaced by an older version and re-applying the same
     updates leaves the table unchanged. With ``partition_by`` only the partitions that
-    the updates touch are read, and only those in which a row is new or newer than the
-    stored one are rewritten (dynamic partition overwrite).
+    the updates touch are read and rewritten (dynamic partition overwrite).
 
     The merged rows are first written in full to a folder of their own in
     ``<path>_merges``, then put into the table. If a merge stops in between, the next one
@@ -75,29 +70,15 @@ def merge_into(spark: SparkSession, updates: DataFrame, path: str, keys: Sequenc
         if partition_by:
             touched = updates.select(*partition_by).distinct()
             existing = existing.join(touched, list(partition_by), "left_semi")
-            changed = _changed(existing, updates, keys, order, partition_by)
-            existing, combined = (df.join(F.broadcast(changed), list(partition_by), "left_semi") for df in (existing, updates))
-        combined = existing.select(*updates.columns).unionByName(combined)
+        combined = existing.select(*updates.columns).unionByName(updates)
     merge = f"{path.rstrip('/')}_merges/{uuid.uuid4().hex}"
-    latest_per_key(combined, keys, order).write.parquet(merge)
+    latest_per_key(combined, keys, order).write.option("compression", "zstd").parquet(merge)
     _put_merge(spark, merge, path, fmt, partition_by)
     fs, folder = _hadoop_path(spark, merge)
     fs.delete(_hadoop_path(spark, f"{merge}/{WRITTEN}")[1], False)  # first, so that a half-removed folder is never put in
     fs.delete(folder, True)
 
 
-def _changed(existing: DataFrame, updates: DataFrame, keys: Sequence[str], order: Sequence[Column],
-             partition_by: Sequence[str]) -> DataFrame:
-    """The partitions in which ``updates`` has a row whose key is new, or that is greater under ``order`` than the stored row."""
-    by = [*dict.fromkeys([*keys, *partition_by])]
-    names = [f"__key{i}" for i in range(len(by))]
-    stored = existing.select(*[quoted(c).alias(n) for c, n in zip(by, names)], F.struct(*order).alias("__stored"))
-    arrived = updates.select(*[quoted(c) for c in by], F.struct(*order).alias("__arrived"))
-    same = reduce(and_, [quoted(c).eqNullSafe(F.col(n)) for c, n in zip(by, names)])
-    newer = F.col("__stored").isNull() | (F.col("__arrived") > F.col("__stored"))
-    return arrived.join(stored, same, "left").where(newer).select(*[quoted(c) for c in partition_by]).distinct()
-
-
 def finish_merges(spark: SparkSession, path: str, *, fmt: str = "parquet",
                   partition_by: Sequence[str] | None = None) -> None:
     """Put merges into the table at ``path`` that were written in full when their run stopped.
