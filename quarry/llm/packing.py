@@ -3,25 +3,27 @@
 from __future__ import annotations
 
 import heapq
-import re
 import zlib
 from collections.abc import Iterator, Mapping
+from operator import add
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.common import running_total, stored
 
 #: ASCII punctuation after an ASCII letter always starts a token of its own, unless an apostrophe joins them.
-TAIL = re.compile(rb"(.*[a-z])([!-&(-/:-@\[-`{-~]+)", re.S)
+TAIL = r"(?s)^(?P<head>[^']*[a-z])(?P<tail>[!-&(-/:-@\[-`{-~]+)$"
 #: Latin words without the one letter (U+0130) that becomes two characters in lower case.
-LETTERS = re.compile("[a-z\u00df-\u00f6\u00f8-\u012f\u0131-\u024f]+")
+LETTERS = r"^[a-z\x{df}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]+$"
 #: Words that a task remembers at most before it starts anew; bounds its memory to about 200 MB.
 REMEMBERED = 1_000_000
-#: Characters of text whose new words are tokenized together.
-BLOCK = 2_000_000
+#: Characters of text that are tokenized together.
+BLOCK = 8_000_000
 
 
 class WordTokenizer:
@@ -39,44 +41,60 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.ends = np.zeros(self.tokenizer.get_vocab_size(), bool)
         self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
-        self.words: dict[bytes, bytes] = {}
-
-    def _tokenize(self, parts: list[bytes]) -> dict[bytes, bytes]:
-        """Ids of new words. Words of letters only are one run of tokens each, so they go through as one text."""
-        texts = [p.decode() for p in parts]
-        plain = [p for p, t in zip(parts, texts) if LETTERS.fullmatch(t)]
-        rest = [(p, t) for p, t in zip(parts, texts) if not LETTERS.fullmatch(t)]
-        found = {p: np.array(e.ids, "<u4").tobytes() for (p, _), e in zip(
-            rest, self.tokenizer.encode_batch_fast([t for _, t in rest], add_special_tokens=False))}
-        joined = self.tokenizer.encode_batch_fast([b" ".join(plain).decode()], add_special_tokens=False)[0].ids
-        ids = np.array(joined, "<u4")
+        self.words: dict[str, bytes] = {}
+
+    def _tokenize(self, parts: pa.Array) -> None:
+        """Learn words. Those of letters only are one run of tokens each, so they go through as one text."""
+        letters = pc.match_substring_regex(parts, LETTERS)
+        plain, rest = parts.filter(letters).to_numpy(zero_copy_only=False).tolist(), parts.filter(pc.invert(letters)).to_numpy(zero_copy_only=False).tolist()
+        self.words.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(
+            rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         stops = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
         if len(stops) != len(plain):
             raise ValueError("the vocabulary does not keep words of letters in one run of tokens")
         data = ids.tobytes()
-        found.update(zip(plain, (data[i:j] for i, j in zip([0, *stops], stops))))
-        return found
-
-    def _learn(self, words: set[bytes]) -> None:
-        cut = {w: m.groups() for w in words if b"'" not in w and (m := TAIL.fullmatch(w))}
-        parts = {p for pair in cut.values() for p in pair} | (words - cut.keys())
-        self.words.update(self._tokenize([p for p in parts if p not in self.words]))
-        self.words.update({w: self.words[a] + self.words[b] for w, (a, b) in cut.items()})
+        self.words.update(zip(plain, (data[i:j] for i, j in zip([0, *stops], stops))))
+
+    def _learn(self, words: list[str]) -> None:
+        words = pa.array(words, pa.string())
+        cut = pc.extract_regex(words, TAIL)
+        whole, cut_words = words.filter(cut.is_null()), words.filter(cut.is_valid())
+        heads, tails = (cut.drop_null().field(i) for i in range(2))
+        parts = pc.unique(pa.concat_arrays([whole, heads, tails])).to_numpy(zero_copy_only=False).tolist()
+        self._tokenize(pa.array([p for p in parts if p not in self.words], pa.string()))
+        known = self.words.__getitem__
+        self.words.update(zip(cut_words.to_numpy(zero_copy_only=False).tolist(), map(add, map(known, heads.to_numpy(zero_copy_only=False).tolist()), map(known, tails.to_numpy(zero_copy_only=False).tolist()))))
+
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of some texts. Their different words are looked up once; their ids are then copied to all places."""
+        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) > REMEMBERED:
+            self.words.clear()
+        self._learn([w for w in words if w not in self.words])
+        found = [self.words[w] for w in words]
+        ids = np.frombuffer(b"".join(found), "<u4")
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        places = coded.indices.to_numpy()
+        lengths = sizes[places]
+        stops = np.concatenate([[0], np.cumsum(lengths)])
+        shift = (np.cumsum(sizes) - sizes)[places] - stops[:-1]
+        copied = ids[np.repeat(shift, lengths) + np.arange(stops[-1])]
+        bounds = stops[split.offsets.to_numpy() - split.offsets[0].as_py()].tolist()
+        for start, stop in zip(bounds, bounds[1:]):
+            yield copied[start:stop].tobytes()
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         at = 0
         while at < len(texts):
-            block, size = [], 0
+            first, size = at, 0
             while at < len(texts) and size < BLOCK:
-                block.append(texts[at].encode().lower().split())
                 size += len(texts[at])
                 at += 1
-            if len(self.words) > REMEMBERED:
-                self.words.clear()
-            self._learn({w for words in block for w in set(words).difference(self.words)})
-            for words in block:
-                yield b"".join(map(self.words.__getitem__, words))
+            yield from self._encode_block(texts[first:at])
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_col: str = "doc_id",
