@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 import zlib
 from collections.abc import Iterator, Mapping
+from itertools import compress
 from operator import add
 
 import numpy as np
@@ -20,18 +21,24 @@ from quarry.llm.common import running_total, stored
 TAIL = r"(?s)^(?P<head>[^']*[a-z])(?P<tail>[!-&(-/:-@\[-`{-~]+)$"
 #: Latin words without the one letter (U+0130) that becomes two characters in lower case.
 LETTERS = r"^[a-z\x{df}-\x{f6}\x{f8}-\x{12f}\x{131}-\x{24f}]+$"
-#: Words that a task remembers at most before it starts anew; bounds its memory to about 200 MB.
-REMEMBERED = 1_000_000
-#: Characters of text that are tokenized together.
-BLOCK = 8_000_000
+#: Words that a task remembers at most before it starts anew; bounds their memory to about 50 MB.
+REMEMBERED = 250_000
+#: Bytes of text that are tokenized together.
+BLOCK = 4_000_000
+#: Words that go through the tokenizer together, which holds over a kilobyte for each of them.
+LEARNED = 10_000
+
+
+def _strings(array: pa.Array) -> list[str]:
+    return array.to_numpy(zero_copy_only=False).tolist()
 
 
 class WordTokenizer:
     """Token ids of whole texts from a vocabulary that never joins words across white space.
 
     Such a vocabulary, which also ignores case and marks word ends with ``</w>``, gives a word the same ids
-    wherever it stands. So each word is tokenized once and then looked up. Strings that look like special
-    tokens are ordinary text.
+    wherever it stands. So the words of many texts are tokenized once, and those that repeat are remembered for
+    later texts. Strings that look like special tokens are ordinary text.
     """
 
     def __init__(self, path: str):
@@ -43,41 +50,47 @@ class WordTokenizer:
         self.ends[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith("</w>")]] = True
         self.words: dict[str, bytes] = {}
 
-    def _tokenize(self, parts: pa.Array) -> None:
-        """Learn words. Those of letters only are one run of tokens each, so they go through as one text."""
+    def _tokenize(self, parts: pa.Array) -> Iterator[tuple[str, bytes]]:
+        """Words with their ids. Those of letters only are one run of tokens each, so they go through as one text."""
         letters = pc.match_substring_regex(parts, LETTERS)
-        plain, rest = parts.filter(letters).to_numpy(zero_copy_only=False).tolist(), parts.filter(pc.invert(letters)).to_numpy(zero_copy_only=False).tolist()
-        self.words.update((p, np.array(e.ids, "<u4").tobytes()) for p, e in zip(
-            rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)))
+        plain, rest = _strings(parts.filter(letters)), _strings(parts.filter(pc.invert(letters)))
+        for p, e in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            yield p, np.array(e.ids, "<u4").tobytes()
         ids = np.array(self.tokenizer.encode_batch_fast([" ".join(plain)], add_special_tokens=False)[0].ids, "<u4")
         stops = ((np.flatnonzero(self.ends[ids]) + 1) * 4).tolist()
         if len(stops) != len(plain):
             raise ValueError("the vocabulary does not keep words of letters in one run of tokens")
         data = ids.tobytes()
-        self.words.update(zip(plain, (data[i:j] for i, j in zip([0, *stops], stops))))
+        yield from zip(plain, (data[i:j] for i, j in zip([0, *stops], stops)))
 
-    def _learn(self, words: list[str]) -> None:
+    def _learn(self, words: list[str]) -> dict[str, bytes]:
+        """The ids of words that are not remembered."""
         words = pa.array(words, pa.string())
         cut = pc.extract_regex(words, TAIL)
         whole, cut_words = words.filter(cut.is_null()), words.filter(cut.is_valid())
         heads, tails = (cut.drop_null().field(i) for i in range(2))
-        parts = pc.unique(pa.concat_arrays([whole, heads, tails])).to_numpy(zero_copy_only=False).tolist()
-        self._tokenize(pa.array([p for p in parts if p not in self.words], pa.string()))
-        known = self.words.__getitem__
-        self.words.update(zip(cut_words.to_numpy(zero_copy_only=False).tolist(), map(add, map(known, heads.to_numpy(zero_copy_only=False).tolist()), map(known, tails.to_numpy(zero_copy_only=False).tolist()))))
-
-    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        parts = pa.array([p for p in _strings(pc.unique(pa.concat_arrays([whole, heads, tails]))) if p not in self.words], pa.string())
+        found: dict[str, bytes] = {}
+        for at in range(0, len(parts), LEARNED):
+            found.update(self._tokenize(parts.slice(at, LEARNED)))
+        head_ids, tail_ids = ([found[p] if p in found else self.words[p] for p in _strings(side)] for side in (heads, tails))
+        found.update(zip(_strings(cut_words), map(add, head_ids, tail_ids)))
+        return found
+
+    def _encode_block(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of some texts. Their different words are looked up once; their ids are then copied to all places."""
-        split = pc.ascii_split_whitespace(pc.ascii_lower(pa.array(texts, pa.large_string())))
+        split = pc.ascii_split_whitespace(pc.ascii_lower(texts))
         coded = split.flatten().dictionary_encode()
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        words = _strings(coded.dictionary)
         if len(self.words) > REMEMBERED:
             self.words.clear()
-        self._learn([w for w in words if w not in self.words])
-        found = [self.words[w] for w in words]
+        new = self._learn([w for w in words if w not in self.words])
+        found = [new[w] if w in new else self.words[w] for w in words]
         ids = np.frombuffer(b"".join(found), "<u4")
         sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
         places = coded.indices.to_numpy()
+        often = np.bincount(places, minlength=len(words)) > 1
+        self.words.update((w, new[w]) for w in compress(words, often.tolist()) if w in new)
         lengths = sizes[places]
         stops = np.concatenate([[0], np.cumsum(lengths)])
         shift = (np.cumsum(sizes) - sizes)[places] - stops[:-1]
@@ -86,15 +99,15 @@ class WordTokenizer:
         for start, stop in zip(bounds, bounds[1:]):
             yield copied[start:stop].tobytes()
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array | list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
+        texts = pa.array(texts, pa.large_string())
+        stops = np.cumsum(pc.binary_length(texts).to_numpy())
         at = 0
         while at < len(texts):
-            first, size = at, 0
-            while at < len(texts) and size < BLOCK:
-                size += len(texts[at])
-                at += 1
-            yield from self._encode_block(texts[first:at])
+            first, before = at, stops[at - 1] if at else 0
+            at = min(len(texts), int(np.searchsorted(stops, before + BLOCK)) + 1)
+            yield from self._encode_block(texts.slice(first, at - first))
 
 
 def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_col: str = "doc_id",
@@ -105,24 +118,28 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int, id_c
     asked for, the ids as binary ``ids`` (little-endian unsigned 32-bit). A null or empty text gives one piece that
     holds the end token.
     """
-    kind = docs.schema[id_col].dataType.simpleString()
     end = np.array([end_id], "<u4").tobytes()
+    numbers = ["start", "length", "ids_crc32", "doc_tokens"]
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = WordTokenizer(tokenizer)
         for batch in batches:
-            rows = []
-            for key, ids in zip(batch.iloc[:, 0], words.encode(batch.iloc[:, 1].tolist())):
+            of, rows, pieces = [], [], []
+            for row, ids in enumerate(words.encode(batch.column(1))):
                 ids += end
                 for at in range(0, len(ids), 4 * length):
                     piece = ids[at:at + 4 * length]
-                    rows.append((key, at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4)
-                                + ((piece,) if with_ids else ()))
-            yield pd.DataFrame(rows, columns=names)
+                    of.append(row)
+                    rows.append((at // 4, len(piece) // 4, zlib.crc32(piece), len(ids) // 4))
+                    if with_ids:
+                        pieces.append(piece)
+            columns = [batch.column(0).take(pa.array(of, pa.int64())), *np.array(rows, np.int64).reshape(-1, 4).T.copy()]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c) for c in columns] + [pa.array(pieces, pa.binary())] * with_ids, names=["id", *numbers] + ["ids"] * with_ids)
 
-    names = ["id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * with_ids
-    schema = f"id {kind}, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * with_ids
-    return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).mapInPandas(cut, schema)
+    kind = docs.schema[id_col].dataType.simpleString()
+    schema = f"id {kind}, {', '.join(f'{c} long' for c in numbers)}" + ", ids binary" * with_ids
+    return docs.select(F.col(id_col), F.coalesce(F.col(text_col), F.lit(""))).mapInArrow(cut, schema)
 
 
 def shortest_pack_first(histogram: Mapping[int, int], capacity: int) -> list[tuple[int, tuple[tuple[int, int], ...]]]:
