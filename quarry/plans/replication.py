@@ -11,11 +11,12 @@ MODES = ("default", "noop", "full")
 
 
 def replicate(df: DataFrame, copies: int, partitions: int | None = None) -> DataFrame:
-    """``copies`` copies of every row, generated in place: one scan, no union and no shuffle.
+    """``copies`` copies of every row, from one scan.
 
-    ``partitions`` first spreads the rows evenly over so many tasks, for small inputs in few files.
+    The rows are first spread evenly over ``partitions`` tasks, or as many as Spark finds fit for their size. Otherwise one task
+    would make all copies of a file's row group, however many cores are idle.
     """
-    spread = df.repartition(partitions) if partitions else df
+    spread = df.repartition(partitions) if partitions else df.hint("rebalance")
     return spread.withColumn("__copy", F.explode(F.sequence(F.lit(1), F.lit(copies)))).drop("__copy")
 
 

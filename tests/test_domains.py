@@ -255,6 +255,13 @@ def test_interval_midpoint_modes(spark, tables_dir):
     assert row.avg == (row.lcl + row.ucl) / 2
 
 
+def test_copies_of_one_file_are_made_by_several_tasks(spark, workdir):
+    spark.range(0, 500_000, 1, 1).select(F.rand(1).alias("x")).write.parquet(f"{workdir}/one_file")
+    copies = REP.replicate(spark.read.parquet(f"{workdir}/one_file"), 3)
+    tasks = copies.groupBy(F.spark_partition_id()).agg(F.count("x").alias("n"), F.sum("x")).collect()
+    assert len(tasks) > 1 and sum(t.n for t in tasks) == 1_500_000
+
+
 def test_department_population_cleaning(spark, workdir):
     from quarry.plans.departments import clean_population_to_table
 
